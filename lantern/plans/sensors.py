@@ -114,22 +114,31 @@ def _whole_table_stream(spark: SparkSession, root: str, outputs: tuple[str, ...]
 
 def replay_hourly(spark: SparkSession, root: str, stop_after_epoch: int | None = None,
                   paths: J.StreamPaths | None = None) -> J.StreamPaths:
-    """Replay the topic one UTC hour of broker time per micro-batch, in time order.
+    """Replay the ``sensor_messages`` table as a stream, one UTC broker hour per micro-batch."""
+    messages = read_messages(spark, root)
+    partitions = None
+    hours = feed_hours(messages)
+    if hours:
+        partitions = _state_partitions(spark, table_path(root, "sensor_messages"), len(hours))
+    return replay_stream(spark, messages, paths or J.StreamPaths(run_folder(spark, "sensor_replay")),
+                         stop_after_epoch, partitions)
+
+
+def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths,
+                  stop_after_epoch: int | None = None, state_partitions: int | None = None) -> J.StreamPaths:
+    """Replay broker records one UTC hour of broker time per micro-batch, in time order.
 
     All three outputs are written. With ``stop_after_epoch`` the run stops once
     that epoch is done and is then started again from its checkpoints, without
     a new source position, to finish the remaining hours.
     """
     ensure_utc(spark)
-    paths = paths or J.StreamPaths(run_folder(spark, "sensor_replay"))
     feed = f"{paths.root}/feed"
-    messages = read_messages(spark, root)
     hours = feed_hours(messages)
     if not hours:
         return paths
     cut = len(hours) - 1 if stop_after_epoch is None else min(stop_after_epoch, len(hours) - 1)
     runs = [(0, cut)] + ([(cut + 1, len(hours) - 1)] if cut + 1 < len(hours) else [])
-    partitions = _state_partitions(spark, table_path(root, "sensor_messages"), len(hours))
 
     def source() -> DataFrame:
         return event_source(spark, "parquet", path=feed, max_files_per_trigger=1, schema=FEED_SCHEMA,
@@ -138,7 +147,7 @@ def replay_hourly(spark: SparkSession, root: str, stop_after_epoch: int | None =
     for first, last in runs:
         write_hourly_feed(messages, feed, hours, first, last)
         stamp_hour_order(spark, feed)
-        with J.stream_settings(spark, partitions):
+        with J.stream_settings(spark, state_partitions):
             queries = J.start_sensor_stream(spark, source, paths)
         J.drain(queries)
     return paths

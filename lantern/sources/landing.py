@@ -19,7 +19,15 @@ def csv_ingest(spark: SparkSession, src: str, dst: str, schema: T.StructType) ->
     Empty fields read as NULL; values are typed by ``schema`` on read.
     """
     landed = spark.read.option("header", True).schema(schema).csv(src)
-    landed.write.mode("overwrite").option("header", True).csv(dst)
+    # Keep values byte for byte: the CSV writer trims spaces unless told not to.
+    (
+        landed.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(dst)
+    )
     return spark.read.option("header", True).schema(schema).csv(dst)
 
 

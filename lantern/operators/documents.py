@@ -154,48 +154,60 @@ def backfill(docs: DataFrame, start, end) -> DataFrame:
     document text with the filled fields inserted, byte-for-byte unchanged
     otherwise), ``v``, ``time_bucket``, ``trip_id`` (the field values after the
     backfill), ``qualifies``, ``tb_missing``, ``id_missing``, ``tb_filled``,
-    ``id_filled``. One projection, no shuffle; running it again on its own
+    ``id_filled``. Projections only, no shuffle; running it again on its own
     output changes nothing.
     """
-    p = pickup_instant()
-    qualifies = in_range(p, start, end)
-    tb_field = field("$.meta.time_bucket")
-    id_field = field("$.trip_id")
-    tb_missing = tb_field.isNull()
-    id_missing = id_field.isNull()
-    tb_new = hour_start(p)
-    id_new = trip_key(
-        p, V.value_text(field("$.pickup.location_id")), V.value_text(field("$.dropoff.location_id")),
-        V.value_text(field("$.fare_amount")),
+    # Read every field once; the text building below only combines plain columns.
+    fields = docs.select(
+        "doc_id",
+        "body",
+        "v",
+        pickup_instant().alias("_p"),
+        field("$.meta.time_bucket").alias("_tb"),
+        field("$.trip_id").alias("_id"),
+        field("$.meta").alias("_meta"),
+        V.value_text(field("$.pickup.location_id")).alias("_pz"),
+        V.value_text(field("$.dropoff.location_id")).alias("_dz"),
+        V.value_text(field("$.fare_amount")).alias("_fare"),
     )
-    tb_filled = qualifies & tb_missing
-    id_filled = qualifies & id_missing
-
-    meta = field("$.meta")
-    meta_empty = F.coalesce(F.size(F.json_object_keys(F.to_json(meta))) == 0, F.lit(False))
-    tb_member = F.concat(F.lit('"time_bucket": '), _date_json(tb_new))
+    flags = fields.select(
+        "*",
+        in_range(F.col("_p"), start, end).alias("qualifies"),
+        F.col("_tb").isNull().alias("tb_missing"),
+        F.col("_id").isNull().alias("id_missing"),
+        F.coalesce(F.size(F.json_object_keys(F.to_json(F.col("_meta")))) == 0, F.lit(False)).alias("_meta_empty"),
+    ).select(
+        "*",
+        (F.col("qualifies") & F.col("tb_missing")).alias("tb_filled"),
+        (F.col("qualifies") & F.col("id_missing")).alias("id_filled"),
+        hour_start(F.col("_p")).alias("_tb_new"),
+        trip_key(F.col("_p"), F.col("_pz"), F.col("_dz"), F.col("_fare")).alias("_id_new"),
+    )
+    tb_member = F.concat(F.lit('"time_bucket": '), _date_json(F.col("_tb_new")))
     body = F.col("body")
     with_tb = (
-        F.when(tb_filled & meta.isNotNull(), _prepend_into_meta(body, tb_member, meta_empty))
-        .when(tb_filled, _append_member(body, F.concat(F.lit('"meta": {'), tb_member, F.lit("}"))))
+        F.when(F.col("tb_filled") & F.col("_meta").isNotNull(),
+               _prepend_into_meta(body, tb_member, F.col("_meta_empty")))
+        .when(F.col("tb_filled"), _append_member(body, F.concat(F.lit('"meta": {'), tb_member, F.lit("}"))))
         .otherwise(body)
     )
-    id_json = F.to_json(F.struct(id_new.alias("trip_id")))
+    id_json = F.to_json(F.struct(F.col("_id_new").alias("trip_id")))
     id_member = F.concat(F.lit('"trip_id": '), F.substring(id_json, F.lit(12), F.length(id_json) - 12))
-    new_body = F.when(id_filled, _append_member(with_tb, id_member)).otherwise(with_tb)
-
-    existing_tb = F.coalesce(V.date_value(tb_field), time_to_utc(tb_field))
-    return docs.select(
+    staged = flags.select("*", with_tb.alias("_body_tb"))
+    new_body = F.when(F.col("id_filled"), _append_member(F.col("_body_tb"), id_member)).otherwise(F.col("_body_tb"))
+    existing_tb = F.coalesce(V.date_value(F.col("_tb")), time_to_utc(F.col("_tb")))
+    return staged.select(
         "doc_id",
         new_body.alias("body"),
         "v",
-        F.when(~tb_missing, existing_tb).when(tb_filled, tb_new).alias("time_bucket"),
-        F.when(~id_missing, V.value_text(id_field)).when(id_filled, id_new).alias("trip_id"),
-        qualifies.alias("qualifies"),
-        tb_missing.alias("tb_missing"),
-        id_missing.alias("id_missing"),
-        tb_filled.alias("tb_filled"),
-        id_filled.alias("id_filled"),
+        F.when(~F.col("tb_missing"), existing_tb).when(F.col("tb_filled"), F.col("_tb_new")).alias("time_bucket"),
+        F.when(~F.col("id_missing"), V.value_text(F.col("_id"))).when(F.col("id_filled"), F.col("_id_new"))
+        .alias("trip_id"),
+        "qualifies",
+        "tb_missing",
+        "id_missing",
+        "tb_filled",
+        "id_filled",
     )
 
 
@@ -206,9 +218,12 @@ def backfill_report(spark: SparkSession, docs: DataFrame, start: dt.datetime, en
     ``end``); empty months show zeros. A last row with NULL bounds sums every
     count. Filled equals missing by construction.
     """
-    filled = backfill(docs, start, end).where("qualifies")
+    dated = docs.select(pickup_instant().alias("p"), field("$.meta.time_bucket").isNull().alias("tb_missing"),
+                        field("$.trip_id").isNull().alias("id_missing"))
+    filled = dated.where(in_range(F.col("p"), start, end)).select(
+        "p", "tb_missing", "id_missing", F.col("tb_missing").alias("tb_filled"), F.col("id_missing").alias("id_filled"))
     per_month = (
-        filled.select(F.date_trunc("month", V.date_value(V.get(F.col("v"), PICKUP_TIME))).alias("month_start"),
+        filled.select(F.date_trunc("month", F.col("p")).alias("month_start"),
                       "tb_missing", "id_missing", "tb_filled", "id_filled")
         .groupBy("month_start")
         .agg(

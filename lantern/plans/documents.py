@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lantern.operators import documents as D
 from lantern.operators.trips import partition_filter
 from lantern.session import ensure_utc, run_folder
-from lantern.sources.layout import clustered_write
+from lantern.sources.layout import clustered_write, files_for
 from lantern.sources.store import document_sink, path_exists
-from lantern.sources.tables import read_table, read_trips
+from lantern.sources.tables import read_table, read_trips, table_path
 
 UTC = dt.timezone.utc
 JAN_2019 = (dt.datetime(2019, 1, 1, tzinfo=UTC), dt.datetime(2019, 2, 1, tzinfo=UTC))
@@ -144,8 +144,9 @@ def document_clustered_layout(spark: SparkSession, root: str, n_files: int | Non
         "time_bucket",
     )
     folder = run_folder(spark, "document_layout")
-    clustered_write(filled, f"{folder}/by_zone_time", ["pickup_location_id", "pickup_time"], n_files)
-    clustered_write(filled, f"{folder}/by_bucket", ["time_bucket"], n_files)
+    n = n_files or files_for(spark, table_path(root, "trip_documents"))
+    clustered_write(filled, f"{folder}/by_zone_time", ["pickup_location_id", "pickup_time"], n)
+    clustered_write(filled, f"{folder}/by_bucket", ["time_bucket"], n)
     return spark.read.parquet(f"{folder}/by_zone_time").select("doc_id", "body")
 
 

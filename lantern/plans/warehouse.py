@@ -8,12 +8,10 @@ session's shared work folder (see :mod:`lantern.session`).
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lantern.operators import rules, summary, trips
 from lantern.session import ensure_utc, run_folder
@@ -22,9 +20,9 @@ from lantern.sources.tables import (
     RAW_TRIP_SCHEMA,
     SUMMARY_KEYS,
     SUMMARY_SCHEMA,
-    TRIP_DATA_FIELDS,
     read_summary,
     read_trips,
+    table_path,
 )
 
 log = logging.getLogger(__name__)
@@ -207,11 +205,10 @@ def gated_summary_load(spark: SparkSession, root: str, year: str = YEAR, thresho
         target = _served_copy(spark, root, folder)
         updates = trips.monthly_summary(read_trips(spark, root), year)
         n_updates = updates.count()
-        merged_path = target
         store.upsert(spark, updates, target, SUMMARY_KEYS, SUMMARY_SCHEMA, "year", f"{folder}/staging")
         stages.append((2, "load", "done", n_updates))
         tgt = _evaluate_gate(
-            spark, lambda: summary.summary_violations(store.read_partitioned(spark, merged_path, SUMMARY_SCHEMA)),
+            spark, lambda: summary.summary_violations(store.read_partitioned(spark, target, SUMMARY_SCHEMA)),
             threshold,
         )
         stages.append((3, "target_gate", "passed" if tgt["passed"] else "failed", tgt["violations_total"]))
@@ -242,8 +239,7 @@ def trip_table_declare(spark: SparkSession, root: str, table: str | None = None)
     dst = f"{folder}/trips"
     landing.land_all(read_trips(spark, root), dst)
     name = table or f"taxi_trips_{folder.rsplit('-', 1)[-1]}"
-    data_schema = RAW_TRIP_SCHEMA
-    catalog.external_table(spark, name, dst, data_schema, ["year", "month"])
+    catalog.external_table(spark, name, dst, RAW_TRIP_SCHEMA, ["year", "month"])
     return catalog.recover_partitions(spark, name, ["year", "month"])
 
 
@@ -260,14 +256,6 @@ def trip_clustered_layout(spark: SparkSession, root: str, year: str = YEAR, n_fi
     ensure_utc(spark)
     dst = f"{run_folder(spark, 'trip_layout')}/trips"
     norm = _normalized_year(spark, root, year)
-    layout.clustered_write(norm, dst, ["PULocationID", trips.PICKUP], n_files)
+    n = n_files or layout.files_for(spark, table_path(root, "taxi_trips"))
+    layout.clustered_write(norm, dst, ["PULocationID", trips.PICKUP], n)
     return spark.read.schema(norm.schema).parquet(dst)
-
-
-def trip_columns() -> list[str]:
-    """Names of the 18 raw data columns."""
-    return [n for n, _ in TRIP_DATA_FIELDS]
-
-
-def utc(y: int, m: int, d: int) -> dt.datetime:
-    return dt.datetime(y, m, d, tzinfo=dt.timezone.utc)

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+TARGET_FILE_BYTES = 256 << 20
+
+
+def files_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Output files so each holds about ``target_bytes`` of the input at ``path``, at least one per core."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = int(fs.getContentSummary(hpath).getLength())
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes))
 
 
 def clustered_write(df: DataFrame, path: str, cluster_by: Sequence[str | Column],
@@ -17,6 +29,8 @@ def clustered_write(df: DataFrame, path: str, cluster_by: Sequence[str | Column]
     ranges are cut over the whole key tuple.
     """
     n = n_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range cuts need at least two files to separate anything.
+    n = max(2, n)
     keys = list(cluster_by)
     (
         df.repartitionByRange(n, *keys)

@@ -49,12 +49,14 @@ def upsert(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[
     same updates leaves the same table. Creates the target when absent.
     Returns the merged target as read back.
     """
-    check_update_keys(updates, keys)
     columns = [f.name for f in schema.fields]
-    updates = updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # The updates are read three times (key check, touched partitions, merge); keep them once.
+    updates = updates.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).persist()
+    check_update_keys(updates, keys)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not path_exists(spark, target):
         updates.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
+        updates.unpersist()
         return read_partitioned(spark, target, schema)
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     current = read_partitioned(spark, target, schema).where(F.col(partition_col).isin(touched))
@@ -66,6 +68,7 @@ def upsert(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = read_partitioned(spark, staging, schema)
     staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
+    updates.unpersist()
     return read_partitioned(spark, target, schema)
 
 

@@ -55,6 +55,20 @@ def parse_time_text(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), labelled.try_cast("timestamp"))
 
 
+def to_utc(c: Column, source_tz: str = "UTC") -> Column:
+    """Time text or a timestamp as a UTC instant; unparseable text gives NULL instead of failing.
+
+    Text with ``Z`` or an offset is converted; zone-less text is read in
+    ``source_tz`` (UTC unless the source wrote local times).
+    """
+    text = c.cast("string")
+    parsed = parse_time_text(text)
+    if source_tz == "UTC":
+        return parsed
+    naive = F.when(text.rlike(_TIME_TEXT) & ~text.rlike(_HAS_ZONE), text.try_cast("timestamp_ntz"))
+    return F.coalesce(F.when(naive.isNotNull(), F.to_utc_timestamp(naive.cast("timestamp"), source_tz)), parsed)
+
+
 def iso_millis(ts: Column) -> Column:
     """An instant as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` (session zone must be UTC)."""
     return F.date_format(ts, ISO_MILLIS_UTC)

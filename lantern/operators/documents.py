@@ -73,6 +73,16 @@ def in_range(ts: Column, start, end) -> Column:
     return F.coalesce((ts >= _ts(start)) & (ts < _ts(end)), F.lit(False))
 
 
+def time_range_filter(docs: DataFrame, path: str, start, end) -> DataFrame:
+    """Documents whose date at ``path`` (such as ``$.pickup.time``) lies in ``[start, end)``."""
+    return docs.where(in_range(V.date_value(field(path)), start, end))
+
+
+def partition_meta_filter(docs: DataFrame, year: int, month: int) -> DataFrame:
+    """Documents tagged (year, month), tags stored as integers or digit strings alike."""
+    return docs.where(_tagged(year, month))
+
+
 def _ts(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x).cast("timestamp")
 
@@ -147,7 +157,17 @@ def _prepend_into_meta(body: Column, member: Column, meta_empty: Column) -> Colu
     )
 
 
-def backfill(docs: DataFrame, start, end) -> DataFrame:
+def backfill_time_bucket(docs: DataFrame, start, end) -> DataFrame:
+    """Fill only ``meta.time_bucket`` (pickup truncated to the UTC hour) in ``[start, end)``."""
+    return backfill(docs, start, end, trip_ids=False)
+
+
+def backfill_trip_id(docs: DataFrame, start, end) -> DataFrame:
+    """Fill only ``trip_id`` in ``[start, end)``."""
+    return backfill(docs, start, end, buckets=False)
+
+
+def backfill(docs: DataFrame, start, end, buckets: bool = True, trip_ids: bool = True) -> DataFrame:
     """Fill ``meta.time_bucket`` and ``trip_id`` on documents with a dated pickup in ``[start, end)``.
 
     Input: ``parse_documents`` output. Output columns: ``doc_id``, ``body`` (the
@@ -178,8 +198,8 @@ def backfill(docs: DataFrame, start, end) -> DataFrame:
         F.coalesce(F.size(F.json_object_keys(F.to_json(F.col("_meta")))) == 0, F.lit(False)).alias("_meta_empty"),
     ).select(
         "*",
-        (F.col("qualifies") & F.col("tb_missing")).alias("tb_filled"),
-        (F.col("qualifies") & F.col("id_missing")).alias("id_filled"),
+        (F.col("qualifies") & F.col("tb_missing") & F.lit(buckets)).alias("tb_filled"),
+        (F.col("qualifies") & F.col("id_missing") & F.lit(trip_ids)).alias("id_filled"),
         hour_start(F.col("_p")).alias("_tb_new"),
         trip_key(F.col("_p"), F.col("_pz"), F.col("_dz"), F.col("_fare")).alias("_id_new"),
     )

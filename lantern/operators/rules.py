@@ -55,6 +55,30 @@ def trip_rules() -> list[Rule]:
     ]
 
 
+def check_time_order(df: DataFrame, start_col: str = PICKUP, end_col: str = DROPOFF) -> DataFrame:
+    """Accuracy count: rows whose start is not before their end."""
+    return rule_counts(df, [time_order_rule(start_col, end_col)])
+
+
+def check_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Validity counts: values outside their inclusive ``(lo, hi)`` range, one column per rule."""
+    ranges = ranges or {"trip_distance": (0, 300), "fare_amount": (0, 1000)}
+    return rule_counts(df, [range_rule(f"bad_{c}", c, lo, hi) for c, (lo, hi) in ranges.items()])
+
+
+def check_completeness(df: DataFrame, cols: Sequence[str] = (PICKUP, DROPOFF, "passenger_count")) -> DataFrame:
+    """Completeness counts: NULL values per column."""
+    return rule_counts(df, [null_rule(f"missing_{c}", c) for c in cols])
+
+
+def combine_metrics(*one_row_frames: DataFrame) -> DataFrame:
+    """Place one-row aggregates side by side (a cross join of single rows)."""
+    out = one_row_frames[0]
+    for frame in one_row_frames[1:]:
+        out = out.crossJoin(frame)
+    return out
+
+
 def rule_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row with the hit count of every rule, from a single scan (0 on empty input)."""
     return df.agg(*[F.count_if(r.violation).alias(r.label) for r in rules])
@@ -88,7 +112,7 @@ def rule_hits(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.select(F.explode(broken).alias("metric"), *df.columns)
 
 
-def gate_verdict(total: DataFrame | None, threshold: int = 0) -> DataFrame:
+def gate_verdict(total: DataFrame, threshold: int = 0) -> DataFrame:
     """One row ``(violations_total, threshold, passed)`` from a one-row frame holding ``violations_total``.
 
     ``passed`` is true exactly when the total is at most the threshold; a
@@ -102,6 +126,11 @@ def gate_verdict(total: DataFrame | None, threshold: int = 0) -> DataFrame:
     )
 
 
+def quality_gate(report: DataFrame, threshold: int = 0) -> DataFrame:
+    """Verdict row of an ``(ord, metric, value)`` report: its ``violations_total`` against ``threshold``."""
+    return gate_verdict(report_total(report), threshold)
+
+
 def report_total(report: DataFrame) -> DataFrame:
     """The ``violations_total`` row of a report as a one-column frame (no row when absent)."""
     return report.where(F.col("metric") == "violations_total").select(F.col("value").alias("violations_total"))

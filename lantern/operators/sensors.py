@@ -134,6 +134,31 @@ def late_events(events: DataFrame, minutes: int = 10, now: Column | None = None)
         .where(F.col("lag_seconds") / 60 > minutes)
 
 
+LAG_BANDS = [(10, 30), (30, 60), (60, 180), (180, None)]
+
+
+def late_lag_bands(events: DataFrame, bands: list[tuple[int, int | None]] = LAG_BANDS) -> DataFrame:
+    """Late messages per device and lag band in minutes ``[lo, hi)``, to size the watermark.
+
+    Lags are whole seconds of broker time after event time; a message belongs
+    to the band holding ``lag_seconds / 60``. Only lags above the first band's
+    start count.
+    """
+    lag_min = F.col("lag_seconds") / 60
+    band = None
+    for lo, hi in bands:
+        cond = (lag_min > lo) if hi is None else ((lag_min > lo) & (lag_min <= hi))
+        label = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    late = late_events(events, bands[0][0])
+    return (
+        late.select("device_id", band.alias("lag_band"))
+        .groupBy("device_id", "lag_band")
+        .agg(F.count(F.lit(1)).alias("n_messages"))
+        .orderBy(F.col("device_id").asc_nulls_first(), "lag_band")
+    )
+
+
 def event_time_fallback(events: DataFrame) -> DataFrame:
     """Use the broker time where the event time is NULL (apply before watermarking and dedup)."""
     return events.withColumn("event_ts", F.coalesce(F.col("event_ts"), F.col("ingest_ts")))
@@ -157,23 +182,30 @@ def dedup_events(events: DataFrame) -> DataFrame:
     )
 
 
-def is_clean() -> Column:
-    """The curated-event predicate (a NULL or NaN temperature fails it)."""
+def is_clean(keep_null_temperature: bool = False) -> Column:
+    """The curated-event predicate; a NaN temperature fails it, a NULL one too unless kept."""
     t = F.col("temperature_c")
     v = F.col("vibration_g")
     s = F.col("status")
+    in_range = F.coalesce(t.between(F.lit(TEMP_LO), F.lit(TEMP_HI)), F.lit(False))
+    if keep_null_temperature:
+        in_range = in_range | t.isNull()
     return (
         F.col("device_id").isNotNull()
-        & F.coalesce(t.between(F.lit(TEMP_LO), F.lit(TEMP_HI)), F.lit(False))
+        & in_range
         & (v.isNull() | (v >= 0))
         & (s.isNull() | s.isin(ALLOWED_STATUS))
     )
 
 
-def clean_events(deduped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Deduplicated events that pass every rule, with ``event_date`` (UTC date of the event)."""
+def clean_events(deduped: DataFrame, extra: tuple[str, ...] = (), keep_null_temperature: bool = False) -> DataFrame:
+    """Deduplicated events that pass every rule, with ``event_date`` (UTC date of the event).
+
+    A NULL temperature fails the range rule, so such events reach neither the
+    curated nor the quarantine output; ``keep_null_temperature`` curates them.
+    """
     kept = [c for c in extra if c in deduped.columns]
-    return deduped.where(is_clean()).select(*EVENT_COLUMNS, F.to_date("event_ts").alias("event_date"), *kept)
+    return deduped.where(is_clean(keep_null_temperature)).select(*EVENT_COLUMNS, F.to_date("event_ts").alias("event_date"), *kept)
 
 
 def quarantine_rows(events: DataFrame, now: Column | None = None) -> DataFrame:

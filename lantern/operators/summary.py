@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lantern.operators.rules import combine_metrics
 from lantern.operators.trips import decode_sentinel
 from lantern.sources.tables import SUMMARY_KEYS
 
@@ -55,7 +56,7 @@ def summary_violations(summary: DataFrame) -> DataFrame:
     domain = check_summary_domain(summary)
     dups = check_duplicate_keys(summary).select("surplus_rows")
     total = sum((F.col(c) for c in DOMAIN_COUNTS), F.col("surplus_rows"))
-    return domain.crossJoin(dups).select(total.cast("long").alias("violations_total"))
+    return combine_metrics(domain, dups).select(total.cast("long").alias("violations_total"))
 
 
 def monthly_trips(summary: DataFrame) -> DataFrame:

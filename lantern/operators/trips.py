@@ -84,6 +84,12 @@ def avg_by_passengers(trips: DataFrame, year: str = "2019") -> DataFrame:
     )
 
 
+def row_count(df: DataFrame, where: Column | str | None = None) -> DataFrame:
+    """One row ``n_rows``: all rows, or those matching ``where``."""
+    rows = df if where is None else df.where(where)
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def row_counts(trips: DataFrame) -> DataFrame:
     """Rows per (year, month) partition value pair, strings as stored."""
     return trips.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows")).orderBy("year", "month")
@@ -157,3 +163,18 @@ def preview(trips: DataFrame, year: str, month: str, n: int = 10) -> DataFrame:
     return norm.select(
         F.date_format(PICKUP, fmt).alias("pickup"), F.date_format(DROPOFF, fmt).alias("dropoff")
     ).limit(n)
+
+
+def zone_hourly_demand(trips: DataFrame, year: str, month: str) -> DataFrame:
+    """Trips and mean fare per pickup zone and UTC hour of the normalised pickup, for one partition.
+
+    Rows whose normalised pickup is NULL are left out. A partial aggregate runs
+    before the shuffle, so a zone holding a large share of trips does not load
+    one task with its rows.
+    """
+    norm = normalize_trips(partition_filter(trips, year, month)).where(F.col(PICKUP).isNotNull())
+    return (
+        norm.groupBy(F.col("PULocationID").alias("zone"), F.date_trunc("hour", PICKUP).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"))
+        .orderBy("zone", "hour")
+    )

@@ -84,6 +84,11 @@ def late_sensor_events(spark: SparkSession, root: str, minutes: int = 10) -> Dat
     return late.select("partition", "offset", "device_id", "event_ts", "ingest_ts", "lag_seconds")
 
 
+def late_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Late messages per device and lag band (10-30, 30-60, 60-180, 180+ minutes)."""
+    return S.late_lag_bands(S.decode_events(read_messages(spark, root)))
+
+
 # ---------------------------------------------------------------- stream runs
 
 
@@ -141,8 +146,7 @@ def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths
     runs = [(0, cut)] + ([(cut + 1, len(hours) - 1)] if cut + 1 < len(hours) else [])
 
     def source() -> DataFrame:
-        return event_source(spark, "parquet", path=feed, max_files_per_trigger=1, schema=FEED_SCHEMA,
-                            options={"recursiveFileLookup": "true"})
+        return event_source(spark, "parquet", path=f"{feed}/ready", max_files_per_trigger=1, schema=FEED_SCHEMA)
 
     for first, last in runs:
         write_hourly_feed(messages, feed, hours, first, last)

@@ -79,6 +79,12 @@ def partition_preview(spark: SparkSession, root: str, year: str = YEAR, month: s
     return trips.preview(read_trips(spark, root), year, month, n)
 
 
+def zone_hourly_demand(spark: SparkSession, root: str, year: str = YEAR, month: str = "01") -> DataFrame:
+    """Trips and mean fare per pickup zone and UTC pickup hour of one partition month."""
+    ensure_utc(spark)
+    return trips.zone_hourly_demand(read_trips(spark, root), year, month)
+
+
 # ---------------------------------------------------------------- trip quality
 
 

@@ -149,3 +149,10 @@ TRIP_MONTH_LANDING_SQL = "SELECT * FROM taxi_trips WHERE year = '2019'"
 TRIP_TABLE_DECLARE_SQL = "SELECT DISTINCT year, month FROM taxi_trips ORDER BY year, month"
 
 TRIP_CLUSTERED_LAYOUT_SQL = f"{NORMALIZED_TRIPS_SQL} WHERE year = '2019'"
+
+ZONE_HOURLY_DEMAND_SQL = f"""
+WITH n AS ({NORMALIZED_TRIPS_SQL} WHERE year = '2019' AND month = '01')
+SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS hour, COUNT(*) AS trips,
+       AVG(fare_amount) AS avg_fare
+FROM n WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -14,7 +14,7 @@ CASES = [
         "trip_out_of_bounds_flags", "trip_quality_report", "trip_rule_hits", "source_quality_gate",
         "summary_domain_check", "summary_duplicate_keys", "summary_violations", "target_quality_gate",
         "monthly_trip_totals", "summary_serving_view", "summary_upsert", "trip_month_landing",
-        "trip_table_declare", "trip_clustered_layout",
+        "trip_table_declare", "trip_clustered_layout", "zone_hourly_demand",
     ]
 ] + [
     (documents, documents_sql, name)

@@ -45,13 +45,18 @@ def date_text(x: Column) -> Column:
 
 
 def is_date(x: Column) -> Column:
-    """True when the field is a date value."""
-    return F.coalesce(F.schema_of_variant(x).startswith("OBJECT") & date_text(x).isNotNull(), F.lit(False))
+    """True when the field is a date value (an object holding ``$date``)."""
+    return date_text(x).isNotNull()
 
 
 def date_value(x: Column) -> Column:
-    """The instant of a date value, NULL for every other type."""
-    return F.when(is_date(x), date_text(x).try_cast("timestamp"))
+    """The instant of a date value, NULL for every other type (a string has no ``$date`` member)."""
+    return date_text(x).try_cast("timestamp")
+
+
+def date_at(v: Column, path: str) -> Column:
+    """The instant of the date value at ``path``, read in one step from the document root."""
+    return F.try_variant_get(v, f'{path}["$date"]', "string").try_cast("timestamp")
 
 
 def type_name(x: Column) -> Column:

@@ -41,7 +41,7 @@ def field(path: str, v: str = "v") -> Column:
 
 def pickup_instant(v: str = "v") -> Column:
     """The pickup instant when ``pickup.time`` is a date, else NULL."""
-    return V.date_value(field(PICKUP_TIME, v))
+    return V.date_at(F.col(v), PICKUP_TIME)
 
 
 def pickup_type(v: str = "v") -> Column:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the document jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the document jobs return.
 
 The SQL reads the JSON bodies with DuckDB's own JSON functions, so it checks
 the Spark variant logic independently. Views are named after the raw tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the warehouse jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the warehouse jobs return.
 
 Each constant runs over views named after the raw tables (``taxi_trips``,
 ``served_summary``) and is compared with the Spark job in the tests.

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns what DuckDB computes over the same tables."""
+"""Each job with expected-result SQL returns what DuckDB computes over the same tables."""
 
 import os
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, module, sql_module, name):
+def test_matches_expected_sql(spark, data_root, folder, module, sql_module, name):
     root = os.path.join(data_root, folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")

@@ -66,7 +66,7 @@ def decode(value):
     return text, False, out
 
 
-def reference(root):
+def python_decoding(root):
     rows = []
     for r in pq.read_table(os.path.join(root, "sensor_messages.parquet")).to_pylist():
         raw, corrupt, f = decode(r["value"])
@@ -92,7 +92,7 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_decoded_events(spark, data_root, folder):
     root = os.path.join(data_root, folder)
-    want = reference(root)
+    want = python_decoding(root)
     got = [r.asDict() for r in P.decoded_sensor_events(spark, root).collect()]
     cols = ["partition", "offset", "is_corrupt", "device_id", "temperature_c", "vibration_g", "status", "site",
             "line", "raw_json", "ingest_ts"]
@@ -103,7 +103,7 @@ def test_decoded_events(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dedup_curated_and_late(spark, data_root, folder):
     root = os.path.join(data_root, folder)
-    rows = [r for r in reference(root) if r["ts"] is not None]
+    rows = [r for r in python_decoding(root) if r["ts"] is not None]
     first = {}
     for r in sorted(rows, key=lambda r: (r["ingest_ts"], r["partition"], r["offset"])):
         first.setdefault((r["device_id"], r["ts"]), r)

@@ -67,3 +67,35 @@ def test_stream_equals_model_and_restart_loses_nothing(spark):
     quarantine = J.read_quarantine(spark, resumed.quarantine)
     assert quarantine.count() == S.quarantine_rows(decoded).count()
     assert quarantine.groupBy("reason", "partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_whole_table_stream_outputs_agree(spark, data_root):
+    import os
+
+    from lantern.plans import sensors as P
+
+    root = os.path.join(data_root, "sf0.001")
+    counts = {r.output: r.n_rows for r in P.sensor_stream_quality(spark, root).collect()}
+    summary = P.sensor_batch_summary(spark, root).first()
+    assert counts["summary"] == 1 and summary.epoch_id == 0
+    assert (counts["corrupt_json"], counts["missing_key"], counts["invalid_temp"], counts["invalid_vibe"],
+            counts["invalid_status"]) == (summary.bad_json, summary.missing_key, summary.out_of_range_temp,
+                                          summary.bad_vibration, summary.bad_status)
+    assert counts["curated"] == P.curated_sensor_events(spark, root).count()
+    by_date = P.curated_counts_by_date(spark, root).collect()
+    assert sum(r.n_rows for r in by_date) == counts["curated"]
+
+
+def test_hourly_summaries_sum_to_one_batch(spark, data_root):
+    import os
+
+    from lantern.plans import sensors as P
+
+    root = os.path.join(data_root, "sf0.001")
+    hourly = P.hourly_batch_summaries(spark, root).collect()
+    whole = P.sensor_batch_summary(spark, root).first()
+    for c in S.SUMMARY_COUNTS:
+        assert sum(getattr(r, c) for r in hourly) == getattr(whole, c)
+    assert sorted(r.epoch_id for r in hourly) == list(range(len(hourly)))
+    latest = P.latest_batch_summaries(spark, root).collect()
+    assert [r.epoch_id for r in latest] == sorted((r.epoch_id for r in hourly), reverse=True)[:10]

@@ -111,7 +111,9 @@ def _whole_table_stream(spark: SparkSession, root: str, outputs: tuple[str, ...]
     def stream() -> DataFrame:
         return table_stream(spark, source).withColumn("epoch_id", F.lit(0))
 
-    with J.stream_settings(spark, _state_partitions(spark, source, 1)):
+    # One large epoch: spread its dedup buckets over at least one state partition per core.
+    partitions = max(spark.sparkContext.defaultParallelism, _state_partitions(spark, source, 1))
+    with J.stream_settings(spark, partitions):
         queries = J.start_sensor_stream(spark, stream, paths, outputs)
     J.drain(queries)
     return paths

@@ -169,8 +169,8 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
     Rows without an event time are dropped first; NULL device ids group
     together. No rule is applied, so an invalid first copy hides a later valid
-    one. A hash aggregate with map-side combine, so repeated copies shrink
-    before the shuffle.
+    one. ``min_by`` over a struct runs as a sort-based aggregate with a
+    map-side combine, so repeated copies shrink before the shuffle by key.
     """
     keyed = events.where(F.col("event_ts").isNotNull())
     order = F.struct("ingest_ts", "partition", "offset")

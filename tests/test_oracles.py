@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from lantern.plans import documents, documents_sql, warehouse, warehouse_sql
+from lantern.plans import documents, documents_sql, sensors, sensors_sql, warehouse, warehouse_sql
 
 CASES = [
     (warehouse, warehouse_sql, name)
@@ -24,6 +24,12 @@ CASES = [
         "document_reconciliation", "pickup_time_types", "field_presence", "local_month_counts",
         "cross_store_counts",
     ]
+] + [
+    (sensors, sensors_sql, name)
+    for name in [
+        "decoded_sensor_events", "corrupt_sensor_messages", "sensor_dedup", "curated_sensor_events",
+        "curated_with_ingest_fallback", "late_sensor_events", "sensor_watermark_replay",
+    ]
 ]
 
 

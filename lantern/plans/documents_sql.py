@@ -203,3 +203,8 @@ SELECT * FROM r
 UNION ALL
 SELECT NULL, NULL, sum(total), sum(tb_missing), sum(tb_filled), sum(id_missing), sum(id_filled) FROM r
 """
+
+DOCUMENT_BACKFILL_MANUAL_WINDOW_SQL = _BACKFILLED.replace(
+    "w AS (SELECT date_trunc('month', min(p)) AS ws, max(p) + INTERVAL 1 DAY AS we FROM d)",
+    "w AS (SELECT TIMESTAMP '2019-01-01' AS ws, TIMESTAMP '2019-01-02' AS we)",
+)

@@ -125,3 +125,41 @@ first_seen AS (
   WHERE rn = 1)
 SELECT {_EVENT}, CAST(event_ts AS DATE) AS event_date, epoch_id FROM first_seen WHERE {_CLEAN}
 """
+
+_RULES = f"""
+q AS (
+  SELECT 'corrupt_json' AS reason, * FROM decoded WHERE is_corrupt
+  UNION ALL SELECT 'missing_key', * FROM decoded WHERE device_id IS NULL OR event_ts IS NULL
+  UNION ALL SELECT 'invalid_temp', * FROM decoded WHERE temperature_c < -50 OR temperature_c > 150
+  UNION ALL SELECT 'invalid_vibe', * FROM decoded WHERE vibration_g < 0
+  UNION ALL SELECT 'invalid_status', * FROM decoded
+            WHERE status IS NOT NULL AND status NOT IN ('OK', 'WARN', 'FAIL'))
+"""
+
+SENSOR_QUARANTINE_SQL = f"""
+WITH {_DECODED}, {_RULES}
+SELECT reason, "partition", "offset", current_date AS date, {_EVENT} FROM q
+"""
+
+CURATED_COUNTS_BY_DATE_SQL = f"""
+WITH cur AS ({CURATED_SENSOR_EVENTS_SQL})
+SELECT event_date, COUNT(*) AS n_rows FROM cur GROUP BY event_date ORDER BY event_date
+"""
+
+SENSOR_STREAM_QUALITY_SQL = f"""
+WITH {_DECODED}, {_RULES},
+r AS (SELECT * FROM (VALUES ('corrupt_json'), ('missing_key'), ('invalid_temp'), ('invalid_vibe'),
+                            ('invalid_status')) v(reason))
+SELECT 'curated' AS output, (SELECT COUNT(*) FROM ({CURATED_SENSOR_EVENTS_SQL})) AS n_rows
+UNION ALL SELECT r.reason, (SELECT COUNT(*) FROM q WHERE q.reason = r.reason) FROM r
+UNION ALL SELECT 'summary', 1
+"""
+
+LATE_LAG_HISTOGRAM_SQL = f"""
+WITH late AS ({LATE_SENSOR_EVENTS_SQL}),
+b AS (SELECT device_id,
+             CASE WHEN lag_seconds / 60 > 180 THEN '180+' WHEN lag_seconds / 60 > 60 THEN '60-180'
+                  WHEN lag_seconds / 60 > 30 THEN '30-60' ELSE '10-30' END AS lag_band
+      FROM late)
+SELECT device_id, lag_band, COUNT(*) AS n_messages FROM b GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""

@@ -156,3 +156,22 @@ SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS hour, C
        AVG(fare_amount) AS avg_fare
 FROM n WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+GATED_SUMMARY_LOAD_SQL = f"""
+WITH src AS (SELECT value AS v FROM ({TRIP_QUALITY_REPORT_SQL}) WHERE metric = 'violations_total'),
+upd AS (SELECT COUNT(*) AS n FROM ({MONTHLY_SUMMARY_SQL})),
+merged AS ({SUMMARY_UPSERT_SQL}),
+tgt AS (SELECT CAST(d.month_out_of_range + d.negative_trips + d.avg_out_of_range + d.pax_null + d.pax_fractional
+                    + d.pax_below_minus_one + k.surplus_rows AS BIGINT) AS v
+        FROM ({SUMMARY_DOMAIN_CHECK_SQL.replace('FROM served_summary', 'FROM merged')}) d,
+             ({SUMMARY_DUPLICATE_KEYS_SQL.replace('FROM served_summary', 'FROM merged')}) k)
+SELECT CAST(1 AS INT) AS ord, 'source_gate' AS stage,
+       CASE WHEN src.v <= 0 THEN 'passed' ELSE 'failed' END AS status, src.v AS value FROM src
+UNION ALL
+SELECT 2, 'load', CASE WHEN src.v <= 0 THEN 'done' ELSE 'skipped' END,
+       CASE WHEN src.v <= 0 THEN upd.n END FROM src, upd
+UNION ALL
+SELECT 3, 'target_gate',
+       CASE WHEN src.v > 0 THEN 'skipped' WHEN tgt.v <= 0 THEN 'passed' ELSE 'failed' END,
+       CASE WHEN src.v <= 0 THEN tgt.v END FROM src, tgt
+"""

@@ -14,7 +14,7 @@ CASES = [
         "trip_out_of_bounds_flags", "trip_quality_report", "trip_rule_hits", "source_quality_gate",
         "summary_domain_check", "summary_duplicate_keys", "summary_violations", "target_quality_gate",
         "monthly_trip_totals", "summary_serving_view", "summary_upsert", "trip_month_landing",
-        "trip_table_declare", "trip_clustered_layout", "zone_hourly_demand",
+        "trip_table_declare", "trip_clustered_layout", "zone_hourly_demand", "gated_summary_load",
     ]
 ] + [
     (documents, documents_sql, name)
@@ -22,13 +22,14 @@ CASES = [
         "document_time_extent", "document_backfill", "backfill_report", "trip_id_duplicates",
         "document_time_to_utc", "zone_day_lookup", "nearest_pickups", "tagged_month_counts",
         "document_reconciliation", "pickup_time_types", "field_presence", "local_month_counts",
-        "cross_store_counts",
+        "cross_store_counts", "document_backfill_manual_window",
     ]
 ] + [
     (sensors, sensors_sql, name)
     for name in [
         "decoded_sensor_events", "corrupt_sensor_messages", "sensor_dedup", "curated_sensor_events",
-        "curated_with_ingest_fallback", "late_sensor_events", "sensor_watermark_replay",
+        "curated_with_ingest_fallback", "late_sensor_events", "sensor_watermark_replay", "sensor_quarantine",
+        "late_lag_histogram", "curated_counts_by_date", "sensor_stream_quality",
     ]
 ]
 

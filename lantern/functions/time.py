@@ -79,11 +79,6 @@ def month_start(ts: Column) -> Column:
     return F.date_trunc("month", ts)
 
 
-def add_months(ts: Column, n: int = 1) -> Column:
-    """``ts`` plus ``n`` calendar months, keeping the time of day."""
-    return ts + F.make_interval(F.lit(0), F.lit(n))
-
-
 def hour_start(ts: Column) -> Column:
     """``ts`` truncated to its UTC hour."""
     return F.date_trunc("hour", ts)

@@ -75,3 +75,12 @@ def test_plans_prune_partitions_and_avoid_python(spark, data_root):
     for job in (warehouse.trip_quality_report, warehouse.out_of_month_audit):
         text = job(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_command_line_fails_on_a_failed_gate(spark, data_root):
+    from lantern.__main__ import jobs, main
+
+    assert {"monthly_summary", "gated_summary_load", "sensor_stream_restart"} <= set(jobs())
+    root = os.path.join(data_root, "sf0.001")
+    assert main(["source_quality_gate", root]) == 2
+    assert main(["monthly_summary", root]) == 0

@@ -87,16 +87,19 @@ def as_tag_number(x: Column) -> Column:
 def value_text(x: Column) -> Column:
     """A scalar as the document store's ``$toString`` prints it; NULL for null or absent.
 
-    Strings stay as they are, numbers print in shortest decimal form (7.0 as ``7``).
+    Strings stay as they are; numbers print in shortest decimal form (7.0 as
+    ``7``, 1e7 as ``10000000``). The value is serialised once and the text
+    decides the case.
     """
     from lantern.functions.text import number_text
 
-    schema = F.schema_of_variant(x)
+    text = F.to_json(x)
     return (
-        F.when(x.isNull() | is_null_value(x), F.lit(None).cast("string"))
-        .when(schema == "STRING", F.try_variant_get(x, "$", "string"))
-        .when(schema.isin(_INTEGER_TYPES), F.try_variant_get(x, "$", "bigint").cast("string"))
-        .when(schema.startswith("DECIMAL") | (schema == "DOUBLE") | (schema == "FLOAT"),
-              number_text(F.try_variant_get(x, "$", "double")))
-        .otherwise(F.to_json(x))
+        F.when(x.isNull() | (text == "null"), F.lit(None).cast("string"))
+        .when(text.startswith('"'), F.try_variant_get(x, "$", "string"))
+        .when(text.rlike(r"^-?[0-9]+$"), text)
+        .when(text.rlike(r"^-?[0-9]+\.[0-9]+$"),
+              F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ""))
+        .when(text.rlike(r"^-?[0-9.]+[eE][-+]?[0-9]+$"), number_text(text.try_cast("double")))
+        .otherwise(text)
     )

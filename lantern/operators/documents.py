@@ -167,9 +167,13 @@ def backfill_trip_id(docs: DataFrame, start, end) -> DataFrame:
     return backfill(docs, start, end, buckets=False)
 
 
-def backfill(docs: DataFrame, start, end, buckets: bool = True, trip_ids: bool = True) -> DataFrame:
+def backfill(docs: DataFrame, start=None, end=None, buckets: bool = True, trip_ids: bool = True) -> DataFrame:
     """Fill ``meta.time_bucket`` and ``trip_id`` on documents with a dated pickup in ``[start, end)``.
 
+    Without bounds the window is the collection's own extent (the month start
+    of the earliest dated pickup to the latest plus one day), which holds every
+    dated pickup, so no pass over the data is needed to find it.
+
     Input: ``parse_documents`` output. Output columns: ``doc_id``, ``body`` (the
     document text with the filled fields inserted, byte-for-byte unchanged
     otherwise), ``v``, ``time_bucket``, ``trip_id`` (the field values after the
@@ -192,7 +196,7 @@ def backfill(docs: DataFrame, start, end, buckets: bool = True, trip_ids: bool =
     )
     flags = fields.select(
         "*",
-        in_range(F.col("_p"), start, end).alias("qualifies"),
+        (F.col("_p").isNotNull() if start is None else in_range(F.col("_p"), start, end)).alias("qualifies"),
         F.col("_tb").isNull().alias("tb_missing"),
         F.col("_id").isNull().alias("id_missing"),
         F.coalesce(F.size(F.json_object_keys(F.to_json(F.col("_meta")))) == 0, F.lit(False)).alias("_meta_empty"),
@@ -231,37 +235,46 @@ def backfill(docs: DataFrame, start, end, buckets: bool = True, trip_ids: bool =
     )
 
 
-def backfill_report(spark: SparkSession, docs: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def backfill_report(spark: SparkSession, docs: DataFrame, start: dt.datetime | None = None,
+                    end: dt.datetime | None = None) -> DataFrame:
     """Per calendar month of the window: dated documents, missing and filled buckets and ids, then totals.
 
     Months run from the month of ``start`` to ``end`` (the last one cut at
     ``end``); empty months show zeros. A last row with NULL bounds sums every
-    count. Filled equals missing by construction.
+    count. Filled equals missing by construction. Without bounds the window is
+    the collection's own extent, found from the per-month aggregate itself, so
+    the documents are read once.
     """
     dated = docs.select(pickup_instant().alias("p"), field("$.meta.time_bucket").isNull().alias("tb_missing"),
                         field("$.trip_id").isNull().alias("id_missing"))
-    filled = dated.where(in_range(F.col("p"), start, end)).select(
-        "p", "tb_missing", "id_missing", F.col("tb_missing").alias("tb_filled"), F.col("id_missing").alias("id_filled"))
+    dated = dated.where(F.col("p").isNotNull() if start is None else in_range(F.col("p"), start, end))
     per_month = (
-        filled.select(F.date_trunc("month", F.col("p")).alias("month_start"),
-                      "tb_missing", "id_missing", "tb_filled", "id_filled")
-        .groupBy("month_start")
+        dated.groupBy(F.date_trunc("month", F.col("p")).alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("total"),
             F.count_if("tb_missing").alias("tb_missing"),
-            F.count_if("tb_filled").alias("tb_filled"),
             F.count_if("id_missing").alias("id_missing"),
-            F.count_if("id_filled").alias("id_filled"),
+            F.max("p").alias("_last"),
         )
+        .select("month_start", "total", "tb_missing", F.col("tb_missing").alias("tb_filled"), "id_missing",
+                F.col("id_missing").alias("id_filled"), "_last")
     )
+    if start is None:
+        # One row per month that has documents: the bounds come from that small table.
+        bounds = per_month.agg(F.min("month_start").alias("s"), (F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("e"))
+        months = bounds.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 MONTH"))).alias("month_start"), "e")
+        months = months.where(F.col("month_start") < F.col("e")).select(
+            "month_start", F.least(F.col("month_start") + F.expr("INTERVAL 1 MONTH"), F.col("e")).alias("month_end"))
+    else:
+        months = month_starts(spark, start, end)
     counts = ["total", "tb_missing", "tb_filled", "id_missing", "id_filled"]
-    months = month_starts(spark, start, end).join(per_month, "month_start", "left").select(
+    rows = months.join(per_month.drop("_last"), "month_start", "left").select(
         "month_start", "month_end", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
-    totals = months.agg(*[F.sum(c).cast("long").alias(c) for c in counts]).select(
+    totals = rows.agg(*[F.sum(c).cast("long").alias(c) for c in counts]).select(
         F.lit(None).cast("timestamp").alias("month_start"), F.lit(None).cast("timestamp").alias("month_end"), *counts
     )
-    return months.unionByName(totals).orderBy(F.col("month_start").asc_nulls_last())
+    return rows.unionByName(totals).orderBy(F.col("month_start").asc_nulls_last())
 
 
 # ---------------------------------------------------------------- lookups and reports
@@ -311,11 +324,15 @@ def geo_nearest(docs: DataFrame, lon: float = -73.9855, lat: float = 40.7580, k:
 
 
 def unique_key_audit(docs: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Key values held by more than one row (NULL keys ignored); reports, deletes nothing."""
+    """Key values held by more than one row (NULL keys ignored); reports, deletes nothing.
+
+    NULL keys are dropped by counting only non-NULL keys (their group counts
+    0), not by a row filter: a filter on a derived key would be pushed below
+    the projection and evaluate the whole key expression twice.
+    """
     return (
-        docs.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n_docs"))
+        docs.groupBy(key)
+        .agg(F.count(F.col(key)).alias("n_docs"))
         .where(F.col("n_docs") > 1)
     )
 

@@ -172,12 +172,14 @@ def dedup_events(events: DataFrame) -> DataFrame:
     one. ``min_by`` over a struct runs as a sort-based aggregate with a
     map-side combine, so repeated copies shrink before the shuffle by key.
     """
-    keyed = events.where(F.col("event_ts").isNotNull())
     order = F.struct("ingest_ts", "partition", "offset")
     payload = F.struct(*[c for c in EVENT_COLUMNS if c not in ("device_id", "event_ts")], "partition", "offset")
+    # Rows without an event time form groups whose count of event times is 0; dropping them after
+    # the aggregate keeps the decode from being evaluated a second time in a pushed-down filter.
     return (
-        keyed.groupBy("device_id", "event_ts")
-        .agg(F.min_by(payload, order).alias("_first"))
+        events.groupBy("device_id", "event_ts")
+        .agg(F.min_by(payload, order).alias("_first"), F.count("event_ts").alias("_timed"))
+        .where(F.col("_timed") > 0)
         .select("device_id", "event_ts", "_first.*")
     )
 

@@ -54,9 +54,8 @@ def _write_backfilled(filled: DataFrame, store: str) -> DataFrame:
 def document_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Backfill hour bucket and trip id over the whole dated extent; the documents are written back."""
     docs = read_documents(spark, root)
-    start, end = D.extent_window(docs)
     store = f"{run_folder(spark, 'document_backfill')}/documents"
-    stored = _write_backfilled(D.backfill(docs, start, end), store)
+    stored = _write_backfilled(D.backfill(docs), store)
     return stored.select("doc_id", "time_bucket", "trip_id")
 
 
@@ -72,9 +71,7 @@ def document_backfill_manual_window(spark: SparkSession, root: str,
 
 def backfill_report(spark: SparkSession, root: str) -> DataFrame:
     """Per month of the backfill window: dated, missing and filled counts, then a totals row."""
-    docs = read_documents(spark, root)
-    start, end = D.extent_window(docs)
-    return D.backfill_report(spark, docs, start, end)
+    return D.backfill_report(spark, read_documents(spark, root))
 
 
 def _month_key() -> F.Column:
@@ -123,9 +120,7 @@ def document_backfill_resume(spark: SparkSession, root: str, stop_after: int = 1
 
 def trip_id_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Trip ids held by more than one document after the full backfill; nothing is deleted."""
-    docs = read_documents(spark, root)
-    start, end = D.extent_window(docs)
-    return D.unique_key_audit(D.backfill(docs, start, end), "trip_id")
+    return D.unique_key_audit(D.backfill(read_documents(spark, root)), "trip_id")
 
 
 def document_clustered_layout(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
@@ -135,8 +130,7 @@ def document_clustered_layout(spark: SparkSession, root: str, n_files: int | Non
     min/max statistics can skip files for zone, time and bucket lookups.
     """
     docs = read_documents(spark, root)
-    start, end = D.extent_window(docs)
-    filled = D.backfill(docs, start, end).select(
+    filled = D.backfill(docs).select(
         "doc_id",
         "body",
         D.V.get_as(F.col("v"), "$.pickup.location_id", "int").alias("pickup_location_id"),
@@ -145,8 +139,11 @@ def document_clustered_layout(spark: SparkSession, root: str, n_files: int | Non
     )
     folder = run_folder(spark, "document_layout")
     n = n_files or files_for(spark, table_path(root, "trip_documents"))
-    clustered_write(filled, f"{folder}/by_zone_time", ["pickup_location_id", "pickup_time"], n)
-    clustered_write(filled, f"{folder}/by_bucket", ["time_bucket"], n)
+    # Backfill once; both layouts (and their range sampling) then read plain columns.
+    filled.write.mode("overwrite").parquet(f"{folder}/backfilled")
+    staged = spark.read.parquet(f"{folder}/backfilled")
+    clustered_write(staged, f"{folder}/by_zone_time", ["pickup_location_id", "pickup_time"], n)
+    clustered_write(staged, f"{folder}/by_bucket", ["time_bucket"], n)
     return spark.read.parquet(f"{folder}/by_zone_time").select("doc_id", "body")
 
 

@@ -56,13 +56,18 @@ def replay_curated(decoded: DataFrame, delay: dt.timedelta = DELAY) -> DataFrame
     ``decoded`` is ``decode_events`` output carrying ``epoch_id``.
     """
     marks = epoch_watermarks(decoded, delay)
-    # Epochs that only hold rows without event time have no watermark row; their rows drop out anyway.
-    keyed = decoded.where(F.col("event_ts").isNotNull()).join(F.broadcast(marks), "epoch_id", "left")
-    on_time = keyed.where(F.col("watermark").isNull() | (F.col("event_ts") > F.col("watermark")))
-    order = F.struct("epoch_id", "ingest_ts", "partition", "offset")
+    keyed = decoded.join(F.broadcast(marks), "epoch_id", "left")
+    # A row counts when it has an event time after its epoch's watermark (none before the first epoch).
+    on_time = F.col("event_ts").isNotNull() & (F.col("watermark").isNull() | (F.col("event_ts") > F.col("watermark")))
+    order = F.struct(F.when(on_time, 0).otherwise(1), "epoch_id", "ingest_ts", "partition", "offset")
     payload = F.struct(*[c for c in S.EVENT_COLUMNS if c not in ("device_id", "event_ts")], "epoch_id")
-    first = on_time.groupBy("device_id", "event_ts").agg(F.min_by(payload, order).alias("_k")).select(
-        "device_id", "event_ts", "_k.*"
+    # Late or untimed rows are dropped after the aggregate (a group with no on-time row), not by a
+    # row filter that would be pushed into the decoding and evaluate it twice.
+    first = (
+        keyed.groupBy("device_id", "event_ts")
+        .agg(F.min_by(payload, order).alias("_k"), F.count_if(on_time).alias("_on_time"))
+        .where(F.col("_on_time") > 0)
+        .select("device_id", "event_ts", "_k.*")
     )
     return S.clean_events(first, extra=("epoch_id",))
 

@@ -31,8 +31,13 @@ DROPOFF_TIME = "$.dropoff.time"
 
 
 def parse_documents(raw: DataFrame) -> DataFrame:
-    """``doc_id``, ``body`` and the parsed body ``v``."""
-    return raw.select("doc_id", "body", V.parse(F.col("body")).alias("v"))
+    """``doc_id``, ``body`` and the parsed body ``v``.
+
+    The parse sits in a one-row generator: filters on fields of ``v`` are not
+    pushed beneath it, so no filter parses a body a second time.
+    """
+    parsed = F.struct(F.col("doc_id"), F.col("body"), V.parse(F.col("body")).alias("v"))
+    return raw.select(F.inline(F.array(parsed)))
 
 
 def field(path: str, v: str = "v") -> Column:

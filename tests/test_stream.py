@@ -99,3 +99,12 @@ def test_hourly_summaries_sum_to_one_batch(spark, data_root):
     assert sorted(r.epoch_id for r in hourly) == list(range(len(hourly)))
     latest = P.latest_batch_summaries(spark, root).collect()
     assert [r.epoch_id for r in latest] == sorted((r.epoch_id for r in hourly), reverse=True)[:10]
+
+
+def test_curated_read_back_column_order(spark):
+    from lantern.plans.sensors import replay_stream
+
+    msgs = messages(spark, ROWS[:3])
+    paths = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_order")), state_partitions=1)
+    assert J.read_curated(spark, paths.curated).columns == S.EVENT_COLUMNS + ["event_date", "epoch_id"]
+    assert R.replay_curated(model(spark, msgs)[0]).columns == S.EVENT_COLUMNS + ["event_date", "epoch_id"]

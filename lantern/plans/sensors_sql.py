@@ -163,3 +163,6 @@ b AS (SELECT device_id,
       FROM late)
 SELECT device_id, lag_band, COUNT(*) AS n_messages FROM b GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
 """
+
+# A stopped and restarted replay returns exactly the rows of an uninterrupted one.
+SENSOR_STREAM_RESTART_SQL = SENSOR_WATERMARK_REPLAY_SQL

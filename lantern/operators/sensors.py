@@ -64,12 +64,14 @@ def decode_events(raw: DataFrame, strict: bool = True) -> DataFrame:
         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "timeZone": "UTC",
          "allowComments": "false", "allowNonNumericNumbers": "true"},
     )
-    staged = raw.select(
-        *[c for c in _PASSED if c in raw.columns],
+    # The parse sits in a one-row generator, so filters on decoded fields are not pushed beneath it
+    # and no message is parsed twice.
+    staged = raw.select(F.inline(F.array(F.struct(
+        *[F.col(c) for c in _PASSED if c in raw.columns],
         raw_json.alias("raw_json"),
         F.col("timestamp").alias("ingest_ts"),
         parsed.alias("_p"),
-    )
+    ))))
     blank = F.col("raw_json").isNull() | F.col("raw_json").rlike(r"^\s*$")
     corrupt = blank | F.col(f"_p.{_CORRUPT}").isNotNull() if strict else blank
     fields = [

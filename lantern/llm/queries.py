@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm import bpe, packing, token_counts
-from lantern.llm.batches import slices, tokenizer_path
+from lantern.llm import bpe, imatch, packing, simhash, token_counts
+from lantern.llm.batches import tokenizer_path
+from lantern.llm.edits import compare_edits
 from lantern.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -48,3 +49,15 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their place in 1024-token training sequences."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS,
                                   with_ids=False)
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the near-duplicate group it belongs to."""
+    groups = simhash.near_duplicates(read_table(spark, root, "documents"), words=3, radius=2)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """I-Match fingerprint of every document, and how like it is to an edited copy and to the next document."""
+    docs = read_table(spark, root, "documents")
+    return compare_edits(docs, imatch.lexicon(docs))

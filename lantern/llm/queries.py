@@ -6,10 +6,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm import bpe, imatch, packing, simhash, token_counts
+from lantern.llm import bpe, imatch, language, licences, packing, secrets, simhash, token_counts
 from lantern.llm.batches import tokenizer_path
 from lantern.llm.edits import compare_edits
 from lantern.sources.tables import read_table
@@ -61,3 +61,31 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """I-Match fingerprint of every document, and how like it is to an edited copy and to the next document."""
     docs = read_table(spark, root, "documents")
     return compare_edits(docs, imatch.lexicon(docs))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by pattern and digests of where they lie."""
+    found = secrets.scan_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "named")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"), count("named"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences of every document, and the licence sentences that show them."""
+    return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of training, by a quarter of its id's checksums."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labelled three quarters of them."""
+    docs = read_table(spark, root, "documents")
+    model = language.train(docs.where(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), language.detected(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")

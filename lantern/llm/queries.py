@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm import bpe, imatch, language, licences, packing, secrets, simhash, token_counts
+from lantern.llm import bpe, imatch, language, licences, neighbours, packing, secrets, simhash, token_counts, warc
 from lantern.llm.batches import tokenizer_path
 from lantern.llm.edits import compare_edits
 from lantern.sources.tables import read_table
@@ -89,3 +89,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language.detected(model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page, one second of crawl time after the page before it, and return the merged capture index."""
+    pages = read_table(spark, root, "pages")
+    return warc.archive_pages(pages.select("page_id", "url", F.col("html").cast("binary").alias("payload"),
+                                           F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id")).alias("captured_at")))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

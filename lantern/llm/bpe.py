@@ -27,6 +27,7 @@ _TWO_SPACES = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Below this code point every Unicode version agrees on letters, numbers and spaces.
 _SETTLED = "\u0250"
+_CLOSING = (".", ",", ";", ":", "!", "?")
 _NONE = np.int64(1 << 62)
 
 
@@ -37,6 +38,15 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+def _settled(text: str) -> bool:
+    """Whether a text is Latin-1."""
+    try:
+        text.encode("latin-1")
+        return True
+    except UnicodeEncodeError:
+        return False
+
+
 class ByteBpe:
     """Encoder and decoder for one byte-level BPE ``tokenizer.json``.
 
@@ -71,7 +81,9 @@ class ByteBpe:
         self._limit, self._held = cache_bytes, 0
         self._heads: dict[str, bytes] = {}
         self._rest: dict[str, bytes] = {}
-        self._library = None
+        self._library = self._compiled = None
+        self._in_order = bool((np.diff(self._merged) > 0).all() and self._byte_ids.max() < self._merged[0])
+        self._sign_ids = dict(zip(_CLOSING, self.merge([c.encode() for c in _CLOSING])))
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (left + 1) * self._stride + right + 1
@@ -130,21 +142,24 @@ class ByteBpe:
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each non-empty pre-token as little-endian unsigned 32-bit numbers."""
-        out: list[bytes] = [b""] * len(words)
-        groups: dict[int, list[int]] = {}
-        for at, word in enumerate(words):
-            groups.setdefault(max(2, 1 << (len(word) - 1).bit_length()), []).append(at)
-        for leaves, members in groups.items():
-            step = max(1, (1 << 19) // leaves)
-            for start in range(0, len(members), step):
-                block = members[start:start + step]
-                for at, ids in zip(block, self._merge_block([words[i] for i in block], leaves)):
-                    out[at] = ids
-        return out
+        if not words:
+            return []
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        leaves = 1 << np.maximum(1, np.ceil(np.log2(sizes))).astype(np.int64)
+        order = np.argsort(leaves, kind="stable")
+        out = np.empty(len(words), object)
+        start = 0
+        while start < len(order):
+            width = int(leaves[order[start]])
+            same = int(np.searchsorted(leaves[order], width, side="right"))
+            block = order[start:min(same, start + max(1, (1 << 19) // width))]
+            out[block] = self._merge_block([words[i] for i in block.tolist()], width)
+            start += len(block)
+        return out.tolist()
 
     def _words(self, chunk: str) -> list[bytes]:
         if chunk.isascii() or max(chunk) < _SETTLED:
-            return [chunk.encode()] if chunk[1:].isalpha() and chunk[0] == " " else [w.encode() for w in _WORDS.findall(chunk)]
+            return [w.encode() for w in _WORDS.findall(chunk)]
         if self._library is None:
             from tokenizers.pre_tokenizers import ByteLevel
 
@@ -152,12 +167,28 @@ class ByteBpe:
         return [bytes(self._byte_of[c] for c in w) for w, _ in self._library.pre_tokenize_str(chunk)]
 
     def _learn(self, chunks: Iterable[str], lead: str, known: dict[str, bytes]) -> None:
-        split = {c: self._words(lead + c) if lead + c else [] for c in chunks}
-        words = list({w for ws in split.values() for w in ws})
-        ids = dict(zip(words, self.merge(words)))
-        for chunk, ws in split.items():
-            known[chunk] = ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])
+        """Encode chunks not seen before; most are one word, or a word and a closing sign."""
+        single, signed, mixed = [], [], {}
+        for chunk in chunks:
+            plain = chunk.isascii() or max(chunk) < _SETTLED
+            if plain and chunk.isalpha():
+                single.append(chunk)
+            elif plain and chunk[-1:] in _CLOSING and chunk[:-1].isalpha():
+                signed.append(chunk)
+            else:
+                mixed[chunk] = self._words(lead + chunk) if lead + chunk else []
             self._held += 200 + 5 * len(chunk)
+        words = {lead + c for c in single}
+        words.update([lead + c[:-1] for c in signed])
+        coded = [w.encode() for w in words]
+        coded += {w for ws in mixed.values() for w in ws}.difference(coded)
+        ids = dict(zip(coded, self.merge(coded)))
+        for chunk in single:
+            known[chunk] = ids[(lead + chunk).encode()]
+        for chunk in signed:
+            known[chunk] = ids[(lead + chunk[:-1]).encode()] + self._sign_ids[chunk[-1]]
+        for chunk, ws in mixed.items():
+            known[chunk] = b"".join([ids[w] for w in ws])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
@@ -184,6 +215,27 @@ class ByteBpe:
         done = [p if isinstance(p, bytes) else self._heads[p[0]] + b"".join(map(known, p[1:])) for p in parts]
         return [done[a] if b == a + 1 else b"".join(done[a:b]) for a, b in zip([0, *ends], ends)]
 
+    def encode_fast(self, texts: list[str]) -> list[bytes]:
+        """The same ids through a compiled encoder, for jobs that only need them.
+
+        It merges by the rank of the merged token, so it serves vocabularies whose
+        ids follow their merges, and Latin texts, on which all Unicode versions
+        agree. Other texts, and very long ones, take the way of ``encode``.
+        """
+        if self._compiled is None:
+            import tiktoken
+
+            ranks = {t: i for i, t in self.token_bytes.items() if t.decode("utf-8", "replace") not in self.special}
+            self._compiled = tiktoken.Encoding("ranks", pat_str=_WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
+        out: list[bytes | None] = [None] * len(texts)
+        for at, text in enumerate(texts):
+            if self._in_order and len(text) < 1 << 20 and _settled(text) and not any(s in text for s in self.special):
+                out[at] = self._compiled.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        rest = [at for at, ids in enumerate(out) if ids is None]
+        for at, ids in zip(rest, self.encode([texts[i] for i in rest]) if rest else ()):
+            out[at] = ids
+        return out
+
     def decode(self, ids: Iterable[int]) -> str:
         """Text of a sequence of ids; special tokens are kept, broken UTF-8 is replaced."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")

@@ -94,7 +94,7 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = 1024, end_id: int
         bpe, task, turns = encoder(spec), TaskContext.get().partitionId(), Counter()
         for part in slices(batches, "text"):
             rows, ids = [], []
-            for at, body in enumerate(bpe.encode(part.column("text").to_pylist())):
+            for at, body in enumerate(bpe.encode_fast(part.column("text").to_pylist())):
                 body += end
                 bounds = _cuts(len(body) // 4, capacity)
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):

@@ -29,7 +29,7 @@ def _counter(kind: str, content: bytes, version: str) -> Callable[[list[str]], l
         else:
             try:
                 bpe = encoder(content.decode())
-                _counters[version] = lambda texts: [len(ids) // 4 for ids in bpe.encode(texts)]
+                _counters[version] = lambda texts: [len(ids) // 4 for ids in bpe.encode_fast(texts)]
             except ValueError:
                 from tokenizers import Tokenizer
 

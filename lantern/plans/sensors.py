@@ -8,24 +8,22 @@ micro-batch or replayed one UTC hour of broker time per micro-batch.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.operators import sensors as S
+from lantern.operators.sensors import MESSAGE_SCHEMA
 from lantern.session import ensure_utc, run_folder
 from lantern.sources.tables import read_table, table_path
 from lantern.streaming import jobs as J
 from lantern.streaming import replay as R
 from lantern.streaming.sources import (
-    FEED_SCHEMA,
-    data_bytes,
+    HOUR_SCHEMA,
+    announce_hours,
     event_source,
     feed_hours,
-    stamp_hour_order,
+    stage_hours,
     table_stream,
-    write_hourly_feed,
 )
 
 
@@ -92,70 +90,46 @@ def late_lag_histogram(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stream runs
 
 
-def _state_partitions(spark: SparkSession, path: str, batches: int, target_bytes: int = 64 << 20) -> int:
-    """State partitions for a stream whose input is ``path`` split into ``batches`` micro-batches.
-
-    About one partition per ``target_bytes`` of one batch's input, at least one
-    and at most four per core.
-    """
-    per_batch = data_bytes(spark, path) / max(1, batches)
-    return max(1, min(4 * spark.sparkContext.defaultParallelism, math.ceil(per_batch / target_bytes)))
-
-
 def _whole_table_stream(spark: SparkSession, root: str, outputs: tuple[str, ...]) -> J.StreamPaths:
     """Run the stream job with the whole table arriving as one micro-batch (epoch 0)."""
     ensure_utc(spark)
     paths = J.StreamPaths(run_folder(spark, "sensor_stream"))
-    source = table_path(root, "sensor_messages")
-
-    def stream() -> DataFrame:
-        return table_stream(spark, source).withColumn("epoch_id", F.lit(0))
-
-    # One large epoch: spread its dedup buckets over at least one state partition per core.
-    partitions = max(spark.sparkContext.defaultParallelism, _state_partitions(spark, source, 1))
-    with J.stream_settings(spark, partitions):
-        queries = J.start_sensor_stream(spark, stream, paths, outputs)
-    J.drain(queries)
+    J.drain(J.start_sensor_stream(table_stream(spark, table_path(root, "sensor_messages")), paths, outputs))
     return paths
 
 
 def replay_hourly(spark: SparkSession, root: str, stop_after_epoch: int | None = None,
                   paths: J.StreamPaths | None = None) -> J.StreamPaths:
     """Replay the ``sensor_messages`` table as a stream, one UTC broker hour per micro-batch."""
-    messages = read_messages(spark, root)
-    partitions = None
-    hours = feed_hours(messages)
-    if hours:
-        partitions = _state_partitions(spark, table_path(root, "sensor_messages"), len(hours))
-    return replay_stream(spark, messages, paths or J.StreamPaths(run_folder(spark, "sensor_replay")),
-                         stop_after_epoch, partitions)
+    return replay_stream(spark, read_messages(spark, root), paths or J.StreamPaths(run_folder(spark, "sensor_replay")),
+                         stop_after_epoch)
 
 
 def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths,
-                  stop_after_epoch: int | None = None, state_partitions: int | None = None) -> J.StreamPaths:
+                  stop_after_epoch: int | None = None) -> J.StreamPaths:
     """Replay broker records one UTC hour of broker time per micro-batch, in time order.
 
-    All three outputs are written. With ``stop_after_epoch`` the run stops once
-    that epoch is done and is then started again from its checkpoints, without
-    a new source position, to finish the remaining hours.
+    The records are staged by hour and the stream is told one hour at a time;
+    each micro-batch then reads its hour with as many tasks as it needs. With
+    ``stop_after_epoch`` the run stops once that epoch is done and is then
+    started again from its checkpoint to finish the remaining hours.
     """
     ensure_utc(spark)
     feed = f"{paths.root}/feed"
     hours = feed_hours(messages)
-    if not hours:
-        return paths
-    cut = len(hours) - 1 if stop_after_epoch is None else min(stop_after_epoch, len(hours) - 1)
-    runs = [(0, cut)] + ([(cut + 1, len(hours) - 1)] if cut + 1 < len(hours) else [])
-
-    def source() -> DataFrame:
-        return event_source(spark, "parquet", path=f"{feed}/ready", max_files_per_trigger=1, schema=FEED_SCHEMA)
-
-    for first, last in runs:
-        write_hourly_feed(messages, feed, hours, first, last)
-        stamp_hour_order(spark, feed)
-        with J.stream_settings(spark, state_partitions):
-            queries = J.start_sensor_stream(spark, source, paths)
-        J.drain(queries)
+    cut = len(hours) if stop_after_epoch is None else stop_after_epoch + 1
+    if hours:
+        stage_hours(messages, f"{feed}/staged")
+
+    def records(batch: DataFrame) -> DataFrame:
+        hour = batch.first()["hour"]
+        return batch.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{feed}/staged/hour={hour}")
+
+    for part in (hours[:cut], hours[cut:]):
+        if part:
+            announce_hours(spark, feed, part)
+            source = event_source(spark, "parquet", path=f"{feed}/ready", max_files_per_trigger=1, schema=HOUR_SCHEMA)
+            J.drain(J.start_sensor_stream(source, paths, records=records))
     return paths
 
 

@@ -51,11 +51,10 @@ def test_stream_equals_model_and_restart_loses_nothing(spark):
     decoded, curated = model(spark, msgs)
     want = keyed(curated.collect())
 
-    straight = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_replay")), state_partitions=2)
+    straight = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_replay")))
     assert keyed(J.read_curated(spark, straight.curated).collect()) == want
 
-    resumed = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_restart")), stop_after_epoch=0,
-                            state_partitions=2)
+    resumed = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_restart")), stop_after_epoch=0)
     assert keyed(J.read_curated(spark, resumed.curated).collect()) == want
 
     summaries = J.read_summary(spark, resumed.summary).collect()
@@ -105,6 +104,29 @@ def test_curated_read_back_column_order(spark):
     from lantern.plans.sensors import replay_stream
 
     msgs = messages(spark, ROWS[:3])
-    paths = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_order")), state_partitions=1)
+    paths = replay_stream(spark, msgs, J.StreamPaths(run_folder(spark, "test_order")))
     assert J.read_curated(spark, paths.curated).columns == S.EVENT_COLUMNS + ["event_date", "epoch_id"]
     assert R.replay_curated(model(spark, msgs)[0]).columns == S.EVENT_COLUMNS + ["event_date", "epoch_id"]
+
+
+def test_epoch_again_after_a_crash_replaces_itself(spark):
+    """An epoch whose curated rows were written before a crash gives the same outputs when it runs again."""
+    paths = J.StreamPaths(run_folder(spark, "test_again"))
+    J.process_epoch(messages(spark, ROWS[:4]), 0, paths)
+    J.process_epoch(messages(spark, ROWS[4:]), 1, paths, outputs=("curated",))
+    J.process_epoch(messages(spark, ROWS[4:]), 1, paths)
+    curated = J.read_curated(spark, paths.curated).collect()
+    assert sorted((r.device_id, r.epoch_id) for r in curated) == [("a", 0), ("b", 0), ("f", 1)]
+    assert J.read_summary(spark, paths.summary).count() == 2
+
+
+def test_broker_columns_suffice_and_old_clocks_are_kept(spark, tmp_path):
+    """Records in several files of one hour, one from a device whose clock was reset to 1970."""
+    rows = [(payload(f"d{i}", ts(12, i)), at(13, 0, i)) for i in range(20)] + [(payload("old", "1970-01-01T00:00:00Z"), at(13, 1, 0))]
+    messages(spark, rows).repartition(5).write.parquet(f"{tmp_path}/topic")
+    source = spark.readStream.schema(S.MESSAGE_SCHEMA).parquet(f"{tmp_path}/topic")
+    paths = J.StreamPaths(run_folder(spark, "test_broker"))
+    J.drain(J.start_sensor_stream(source, paths))
+    assert J.read_curated(spark, paths.curated).count() == 21
+    replayed = replay_stream(spark, messages(spark, rows).repartition(5), J.StreamPaths(run_folder(spark, "test_files")))
+    assert J.read_curated(spark, replayed.curated).count() == 21

@@ -7,7 +7,6 @@ costs least, weighing every bit by the classifier's confidence, is chosen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from lantern.llm.batches import slices, whole_text
 UNKNOWN = "und"
 SLOTS = 1 << 16
 WINDOW = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _blanks() -> bytes:
@@ -69,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score of a whole text; ``und`` and 0 without letters or without any language learned."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         margins = sum(self.weights[slots].sum(axis=0, dtype=np.float64) for slots in trigrams(text))
         costs = np.logaddexp(0, -self.words * margins).sum(axis=1)

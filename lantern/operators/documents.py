@@ -295,10 +295,11 @@ def time_to_utc_columns(docs: DataFrame) -> DataFrame:
 
 
 def location_lookup(docs: DataFrame, location_id: int, start, end) -> DataFrame:
-    """Documents picked up in one zone with a dated pickup in ``[start, end)``."""
+    """Documents picked up in one zone with a dated pickup in ``[start, end)``; the zone must be stored as that number."""
     p = pickup_instant()
-    zone = V.get_as(F.col("v"), "$.pickup.location_id", "int")
-    return docs.where((zone == F.lit(location_id)) & in_range(p, start, end)).select(
+    numeric = ~F.schema_of_variant(V.get(F.col("v"), "$.pickup.location_id")).isin("STRING", "BOOLEAN")
+    zone = V.get_as(F.col("v"), "$.pickup.location_id", "double")
+    return docs.where(numeric & (zone == F.lit(float(location_id))) & in_range(p, start, end)).select(
         "doc_id",
         p.alias("pickup_time"),
         V.get_as(F.col("v"), "$.dropoff.location_id", "int").alias("dropoff_location_id"),

@@ -48,6 +48,10 @@ DECODED_COLUMNS = ["partition", "offset", "is_corrupt"] + EVENT_COLUMNS
 _PASSED = ("partition", "offset", "epoch_id")
 
 
+# A date and a time of day, with or without a zone.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
 def decode_events(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Decode each message's JSON payload into typed fields, keeping ``raw_json`` and ``ingest_ts``.
 
@@ -62,8 +66,11 @@ def decode_events(raw: DataFrame, strict: bool = True) -> DataFrame:
         raw_json,
         _PARSE_SCHEMA,
         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "timeZone": "UTC",
-         "allowComments": "false", "allowNonNumericNumbers": "true"},
+         "allowComments": "false", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"},
     )
+    # Inside an array, text after the object, a second object or a trailing comment shows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), raw_json, F.lit("\n]"))) == 1, F.lit(False))
+    stamp = F.get_json_object(raw_json, "$.ts")
     # The parse sits in a one-row generator, so filters on decoded fields are not pushed beneath it
     # and no message is parsed twice.
     staged = raw.select(F.inline(F.array(F.struct(
@@ -71,9 +78,10 @@ def decode_events(raw: DataFrame, strict: bool = True) -> DataFrame:
         raw_json.alias("raw_json"),
         F.col("timestamp").alias("ingest_ts"),
         parsed.alias("_p"),
+        (alone & (stamp.isNull() | stamp.rlike(_ISO_TIME))).alias("_sound"),
     ))))
     blank = F.col("raw_json").isNull() | F.col("raw_json").rlike(r"^\s*$")
-    corrupt = blank | F.col(f"_p.{_CORRUPT}").isNotNull() if strict else blank
+    corrupt = blank | F.col(f"_p.{_CORRUPT}").isNotNull() | ~F.col("_sound") if strict else blank
     fields = [
         F.when(~F.col("is_corrupt"), F.col(f"_p.{f.name}")).alias("event_ts" if f.name == "ts" else f.name)
         for f in PAYLOAD_SCHEMA.fields

@@ -16,9 +16,11 @@ ALL_MONTHS = [f"{m:02d}" for m in range(1, 13)]
 def csv_ingest(spark: SparkSession, src: str, dst: str, schema: T.StructType) -> DataFrame:
     """Land a CSV dataset with a header at ``dst``, replacing any earlier copy, and read it back.
 
-    Empty fields read as NULL; values are typed by ``schema`` on read.
+    Empty fields read as NULL; values are typed by ``schema`` on read. Quoted
+    fields may hold line breaks, so each file is read by one task.
     """
-    landed = spark.read.option("header", True).schema(schema).csv(src)
+    reader = spark.read.option("header", True).option("multiLine", True).schema(schema)
+    landed = reader.csv(src)
     # Keep values byte for byte: the CSV writer trims spaces unless told not to.
     (
         landed.write.mode("overwrite")
@@ -28,7 +30,7 @@ def csv_ingest(spark: SparkSession, src: str, dst: str, schema: T.StructType) ->
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(dst)
     )
-    return spark.read.option("header", True).schema(schema).csv(dst)
+    return reader.csv(dst)
 
 
 def partitioned_ingest(

@@ -153,3 +153,16 @@ def test_nearest_ties_break_by_doc_id(spark):
                      {"pickup": {"loc": {"coordinates": ["x", 40.0]}}}])
     got = D.geo_nearest(d, k=5).collect()
     assert [r.doc_id for r in got] == [f"{0:024x}", f"{1:024x}"] and got[0].d == 0.0
+
+
+def test_zone_lookup_takes_only_the_number(spark):
+    import datetime as dt
+
+    from lantern.operators import documents as D
+
+    bodies = ['132', '132.0', '"132"', '132.7', 'true', 'null']
+    rows = [(str(i), '{"pickup": {"time": {"$date": "2019-01-01T10:00:00.000Z"}, "location_id": %s}}' % z) for i, z in enumerate(bodies)]
+    docs = D.parse_documents(spark.createDataFrame(rows, "doc_id string, body string"))
+    day = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    found = D.location_lookup(docs, 132, day, day + dt.timedelta(days=1))
+    assert sorted(r.doc_id for r in found.collect()) == ["0", "1"]

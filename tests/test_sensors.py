@@ -100,3 +100,13 @@ def test_status_is_case_and_space_sensitive(spark):
     rows = messages(spark, [(payload("a", TS, status=s), at(12)) for s in ["OK", " OK", "Warn", "FAIL"]])
     bad = S.invalid_status(S.decode_events(rows)).select(F.col("status")).collect()
     assert sorted(r.status for r in bad) == [" OK", "Warn"]
+
+
+def test_messages_that_are_not_one_sound_object_are_corrupt(spark):
+    from lantern.operators import sensors as S
+    from sensor_rows import at, messages
+
+    good = '{"device_id": "a", "ts": "2026-05-01T10:00:00Z"}'
+    bad = [good + " tail", good + good, good.replace('"', "'"), good + " // c", '{"device_id": "a", "ts": "12:30:00"}', '{"ts": "2026"}', '{"ts": 5}']
+    rows = S.decode_events(messages(spark, [(text, at(13, 0, i)) for i, text in enumerate([good, *bad])])).orderBy("ingest_ts").collect()
+    assert [r.is_corrupt for r in rows] == [False] + [True] * len(bad)

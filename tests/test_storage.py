@@ -84,3 +84,13 @@ def test_command_line_fails_on_a_failed_gate(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     assert main(["source_quality_gate", root]) == 2
     assert main(["monthly_summary", root]) == 0
+
+
+def test_csv_landing_keeps_line_breaks(spark, tmp_path):
+    from lantern.sources.landing import csv_ingest
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("n", T.IntegerType())])
+    (tmp_path / "in.csv").write_text('site,n\n"two\nlines",1\nplain,2\n')
+    landed = csv_ingest(spark, f"file://{tmp_path}/in.csv", f"file://{tmp_path}/landed", schema)
+    assert sorted((r.site, r.n) for r in landed.collect()) == [("plain", 2), ("two\nlines", 1)]

@@ -25,14 +25,16 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = bpe.encoder(spec)
+        decimal = [str(i) for i in range(max(coder.token_bytes) + 1)].__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                rows = [ids or [] for ids in part.column("ids").to_pylist()]
+                ids, ends = part.column("ids").flatten().to_numpy(), part.column("ids").offsets.to_numpy()
+                rows = [ids[a:b].tolist() for a, b in zip(ends - ends[0], ends[1:] - ends[0])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, rows), pa.int64()),
-                     pa.array(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest() for ids in rows),
-                     pa.array(hashlib.sha256(coder.decode(ids).encode()).hexdigest() for ids in rows)],
+                     pa.array(hashlib.sha256(",".join(map(decimal, row)).encode()).hexdigest() for row in rows),
+                     pa.array(hashlib.sha256(coder.decode(row).encode()).hexdigest() for row in rows)],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     encoded = bpe.encode_documents(read_table(spark, root, "documents"), path)

@@ -66,7 +66,8 @@ def _assigned(text: str) -> Iterator[Span]:
     """Literals that reach sensitive names, directly, joined with ``+`` or through constants."""
     constants: dict[str, list[tuple[int, int]]] = {}
     for operator in _OPERATOR.finditer(text):
-        target = _TARGET.search(text, max(text.rfind("\n", 0, operator.start()) + 1, operator.start() - 104), operator.start())
+        reach = max(0, operator.start() - 104)
+        target = _TARGET.search(text, max(text.rfind("\n", reach, operator.start()) + 1, reach), operator.start())
         if not target:
             continue
         literals, at = [], operator.end()

@@ -49,6 +49,14 @@ def pickup_instant(v: str = "v") -> Column:
     return V.date_at(F.col(v), PICKUP_TIME)
 
 
+def pickup_zone(v: str = "v") -> Column:
+    """The pickup zone when it is stored as a whole number, else NULL."""
+    path = "$.pickup.location_id"
+    number = V.get_as(F.col(v), path, "double")
+    stored = ~F.schema_of_variant(V.get(F.col(v), path)).isin("STRING", "BOOLEAN")
+    return F.when(stored & (number == F.floor(number)), number.try_cast("int"))
+
+
 def pickup_type(v: str = "v") -> Column:
     """Runtime type of ``pickup.time``: date, string, null, missing, or a JSON type name."""
     return V.type_name(field(PICKUP_TIME, v))
@@ -140,25 +148,33 @@ def _date_json(ts: Column) -> Column:
 
 def _append_member(body: Column, member: Column) -> Column:
     """Insert ``"key": value`` text as the last member of a JSON object's text."""
-    trimmed = F.rtrim(body)
+    trimmed = F.rtrim(body, F.lit(" \t\r\n"))
     head = F.substring(trimmed, F.lit(1), F.length(trimmed) - 1)
-    empty = F.size(F.json_object_keys(trimmed)) == 0
-    return F.concat(head, F.when(empty, F.lit("")).otherwise(F.lit(", ")), member, F.lit("}"))
-
+    return F.concat(head, F.when(trimmed.rlike(r"^\s*\{\s*\}$"), F.lit("")).otherwise(F.lit(", ")), member, F.lit("}"))
 
-_META_OPEN = r'"meta"\s*:\s*\{'
 
+def _up_to_meta(depth: int = 12) -> str:
+    """Pattern for a document's text up to the value of its own ``meta``, if that is an object or null.
 
-def _prepend_into_meta(body: Column, member: Column, meta_empty: Column) -> Column:
-    """Insert ``member`` as the first member of the top-level ``meta`` object's text."""
-    pos = F.regexp_instr(body, F.lit(_META_OPEN))
-    opened = F.length(F.regexp_extract(body, _META_OPEN, 0))
-    cut = pos + opened - 1
-    return F.concat(
-        F.substring(body, F.lit(1), cut),
-        member,
-        F.when(meta_empty, F.lit("")).otherwise(F.lit(", ")),
-        F.substring(body, cut + 1, F.length(body)),
+    Members before it are skipped whole, values nested up to ``depth`` deep, so
+    a ``meta`` inside another field or a text is never taken for it.
+    """
+    text = r'"(?:[^"\\]|\\.)*+"'
+    nested = r"[{\[]\s*[}\]]"
+    for _ in range(depth):
+        nested = rf'[{{\[](?:[^{{}}\[\]"]|{text}|{nested})*+[}}\]]'
+    value = rf'(?:{text}|{nested}|[^\s,{{}}\[\]"]++)'
+    return rf'^\s*\{{(?:\s*+(?!"meta"\s*:){text}\s*:\s*{value}\s*,)*+\s*"meta"\s*:\s*(?=\{{|null)'
+
+
+def _add_to_meta(body: Column, lead: Column, member: Column) -> Column:
+    """Insert ``member`` into the ``meta`` object that follows ``lead``; a null becomes an object, other values stay."""
+    rest = F.substring(body, F.length(lead) + 1, F.length(body))
+    comma = F.when(rest.rlike(r"^\{\s*\}"), F.lit("")).otherwise(F.lit(", "))
+    return (
+        F.when(lead == "", body)
+        .when(rest.startswith("null"), F.concat(lead, F.lit("{"), member, F.lit("}"), F.substring(rest, F.lit(5), F.length(rest))))
+        .otherwise(F.concat(lead, F.lit("{"), member, comma, F.substring(rest, F.lit(2), F.length(rest))))
     )
 
 
@@ -184,7 +200,8 @@ def backfill(docs: DataFrame, start=None, end=None, buckets: bool = True, trip_i
     otherwise), ``v``, ``time_bucket``, ``trip_id`` (the field values after the
     backfill), ``qualifies``, ``tb_missing``, ``id_missing``, ``tb_filled``,
     ``id_filled``. Projections only, no shuffle; running it again on its own
-    output changes nothing.
+    output changes nothing. A null ``meta`` becomes an object; one that is a
+    text, number or array stays, and its bucket is only returned.
     """
     # Read every field once; the text building below only combines plain columns.
     fields = docs.select(
@@ -204,19 +221,17 @@ def backfill(docs: DataFrame, start=None, end=None, buckets: bool = True, trip_i
         (F.col("_p").isNotNull() if start is None else in_range(F.col("_p"), start, end)).alias("qualifies"),
         F.col("_tb").isNull().alias("tb_missing"),
         F.col("_id").isNull().alias("id_missing"),
-        F.coalesce(F.size(F.json_object_keys(F.to_json(F.col("_meta")))) == 0, F.lit(False)).alias("_meta_empty"),
     ).select(
         "*",
         (F.col("qualifies") & F.col("tb_missing") & F.lit(buckets)).alias("tb_filled"),
         (F.col("qualifies") & F.col("id_missing") & F.lit(trip_ids)).alias("id_filled"),
         hour_start(F.col("_p")).alias("_tb_new"),
         trip_key(F.col("_p"), F.col("_pz"), F.col("_dz"), F.col("_fare")).alias("_id_new"),
-    )
+    ).withColumn("_lead", F.when(F.col("tb_filled") & F.col("_meta").isNotNull(), F.regexp_extract("body", _up_to_meta(), 0)))
     tb_member = F.concat(F.lit('"time_bucket": '), _date_json(F.col("_tb_new")))
     body = F.col("body")
     with_tb = (
-        F.when(F.col("tb_filled") & F.col("_meta").isNotNull(),
-               _prepend_into_meta(body, tb_member, F.col("_meta_empty")))
+        F.when(F.col("_lead").isNotNull(), _add_to_meta(body, F.col("_lead"), tb_member))
         .when(F.col("tb_filled"), _append_member(body, F.concat(F.lit('"meta": {'), tb_member, F.lit("}"))))
         .otherwise(body)
     )
@@ -297,9 +312,7 @@ def time_to_utc_columns(docs: DataFrame) -> DataFrame:
 def location_lookup(docs: DataFrame, location_id: int, start, end) -> DataFrame:
     """Documents picked up in one zone with a dated pickup in ``[start, end)``; the zone must be stored as that number."""
     p = pickup_instant()
-    numeric = ~F.schema_of_variant(V.get(F.col("v"), "$.pickup.location_id")).isin("STRING", "BOOLEAN")
-    zone = V.get_as(F.col("v"), "$.pickup.location_id", "double")
-    return docs.where(numeric & (zone == F.lit(float(location_id))) & in_range(p, start, end)).select(
+    return docs.where((pickup_zone() == F.lit(location_id)) & in_range(p, start, end)).select(
         "doc_id",
         p.alias("pickup_time"),
         V.get_as(F.col("v"), "$.dropoff.location_id", "int").alias("dropoff_location_id"),
@@ -448,6 +461,25 @@ def month_keys(docs: DataFrame, year: int, tz: str = "America/New_York") -> Data
     )
 
 
+def files_per_lookup(files: DataFrame) -> DataFrame:
+    """How many data files a lookup of one pickup zone and UTC day may have to read, per zone and day with documents.
+
+    ``files`` is a stored collection with ``pickup_location_id`` and
+    ``pickup_time``, as read from its folder. A file counts unless its smallest
+    and largest zone and time rule a match out. Files are listed per zone of
+    their range, which a clustered layout keeps narrow, and joined by zone.
+    """
+    zone, day = F.col("pickup_location_id"), F.to_date("pickup_time")
+    ranges = files.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(zone).alias("low"), F.max(zone).alias("high"), F.min(day).alias("first"), F.max(day).alias("last"))
+    many = ranges.agg(F.count(F.lit(1)).alias("n_files"))
+    reach = ranges.where("low is not null and first is not null").select(F.explode(F.sequence("low", "high")).alias("zone"), "first", "last")
+    lookups = files.groupBy(zone.alias("zone"), day.alias("day")).agg(F.count(F.lit(1)).alias("n_docs")).where("zone is not null and day is not null")
+    read = lookups.join(reach, "zone").where(F.col("day").between(F.col("first"), F.col("last")))
+    return read.groupBy("zone", "day", "n_docs").agg(F.count(F.lit(1)).alias("files_read")).crossJoin(many).select(
+        "zone", "day", "n_docs", "files_read", "n_files")
+
+
 # ---------------------------------------------------------------- documents from raw trips
 
 

@@ -43,6 +43,8 @@ TEMP_LO, TEMP_HI = -50.0, 150.0
 
 EVENT_COLUMNS = ["device_id", "event_ts", "temperature_c", "vibration_g", "status", "site", "line",
                  "raw_json", "ingest_ts"]
+CURATED_SCHEMA = ("device_id string, event_ts timestamp, temperature_c double, vibration_g double, status string, site string, "
+                  "line string, raw_json string, ingest_ts timestamp, event_date date")
 DECODED_COLUMNS = ["partition", "offset", "is_corrupt"] + EVENT_COLUMNS
 # Broker record columns carried through decoding; epoch_id is the micro-batch a replayed record arrives in.
 _PASSED = ("partition", "offset", "epoch_id")
@@ -148,7 +150,7 @@ LAG_BANDS = [(10, 30), (30, 60), (60, 180), (180, None)]
 
 
 def late_lag_bands(events: DataFrame, bands: list[tuple[int, int | None]] = LAG_BANDS) -> DataFrame:
-    """Late messages per device and lag band in minutes ``[lo, hi)``, to size the watermark.
+    """Late messages per device and lag band in minutes ``(lo, hi]``, to size the watermark.
 
     Lags are whole seconds of broker time after event time; a message belongs
     to the band holding ``lag_seconds / 60``. Only lags above the first band's
@@ -220,6 +222,35 @@ def clean_events(deduped: DataFrame, extra: tuple[str, ...] = (), keep_null_temp
     return deduped.where(is_clean(keep_null_temperature)).select(*EVENT_COLUMNS, F.to_date("event_ts").alias("event_date"), *kept)
 
 
+def first_valid_events(events: DataFrame) -> DataFrame:
+    """Per ``(device_id, event_ts)`` the earliest message that passes every rule, with ``event_date``.
+
+    ``recovered`` tells the keys whose first message was invalid, which
+    deduplication before validation loses; the others are the curated events.
+    """
+    order = F.struct("ingest_ts", "partition", "offset")
+    payload = F.struct(*[c for c in EVENT_COLUMNS if c not in ("device_id", "event_ts")])
+    return (
+        events.groupBy("device_id", "event_ts")
+        .agg(F.min_by(F.when(is_clean(), payload), F.when(is_clean(), order)).alias("_valid"),
+             (~F.min_by(is_clean(), order)).alias("recovered"), F.count("event_ts").alias("_timed"))
+        .where((F.col("_timed") > 0) & F.col("_valid").isNotNull())
+        .select("device_id", "event_ts", "_valid.*", F.to_date("event_ts").alias("event_date"), "recovered")
+    )
+
+
+def health_windows(curated: DataFrame, length: str = "1 hour") -> DataFrame:
+    """Per device and clock window: events, temperature range, strongest vibration, warnings and failures."""
+    window = F.window("event_ts", length)
+    return curated.groupBy("device_id", window.alias("w")).agg(
+        F.count(F.lit(1)).alias("n_events"), F.avg("temperature_c").alias("avg_temperature_c"),
+        F.min("temperature_c").alias("min_temperature_c"), F.max("temperature_c").alias("max_temperature_c"),
+        F.max("vibration_g").alias("max_vibration_g"), F.count_if(F.col("status") == "WARN").alias("n_warn"),
+        F.count_if(F.col("status") == "FAIL").alias("n_fail"),
+    ).select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_events", "avg_temperature_c",
+             "min_temperature_c", "max_temperature_c", "max_vibration_g", "n_warn", "n_fail")
+
+
 def quarantine_rows(events: DataFrame, now: Column | None = None) -> DataFrame:
     """Every message once per failed rule, with ``reason`` and the processing ``date``."""
     clock = F.current_timestamp() if now is None else now

@@ -83,3 +83,24 @@ def serving_view(summary: DataFrame) -> DataFrame:
         "avg_total_amount",
         "n_trips",
     )
+
+
+def reconcile(fresh: DataFrame, served: DataFrame) -> DataFrame:
+    """Compare a fresh summary with the served one, one row per key on either side.
+
+    ``state`` is ``new`` (not served), ``stale`` (no fresh row), ``same`` (served
+    once with equal figures) or ``changed``. Served figures are shown only for
+    keys served once, as repeated keys have no single one.
+    """
+    keys = ["year", "month", "passenger_count"]
+    held = served.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("served_rows"), F.max("avg_total_amount").alias("served_avg"), F.max("n_trips").alias("served_trips"))
+    f, s = fresh.withColumn("known", F.lit(True)).alias("f"), held.alias("s")
+    on = [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    once, rows = F.col("served_rows") == 1, F.coalesce("served_rows", F.lit(0))
+    equal = once & F.col("avg_total_amount").eqNullSafe(F.col("served_avg")) & F.col("f.n_trips").eqNullSafe(F.col("served_trips"))
+    state = F.when(rows == 0, "new").when(F.col("known").isNull(), "stale").when(equal, "same").otherwise("changed")
+    return f.join(s, on, "full").select(
+        *[F.coalesce(f"f.{k}", f"s.{k}").alias(k) for k in keys], state.alias("state"), rows.alias("served_rows"),
+        F.col("avg_total_amount").alias("fresh_avg"), F.when(once, F.col("served_avg")).alias("served_avg"),
+        F.col("f.n_trips").alias("fresh_trips"), F.when(once, F.col("served_trips")).alias("served_trips"))

@@ -178,3 +178,17 @@ def zone_hourly_demand(trips: DataFrame, year: str, month: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"))
         .orderBy("zone", "hour")
     )
+
+
+def route_travel_times(normalized: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Trips, median and 95th percentile travel seconds per pickup and dropoff zone, for trips that end after they start.
+
+    Percentiles are durations that occur, off by at most 1 / ``accuracy`` of the
+    route's trips in rank; they are merged from fixed-size summaries, so a busy
+    route never gathers in one task.
+    """
+    seconds = F.unix_timestamp(DROPOFF) - F.unix_timestamp(PICKUP)
+    ridden = normalized.where((F.col(DROPOFF) > F.col(PICKUP)) & F.col("DOLocationID").isNotNull())
+    times = ridden.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.percentile_approx(seconds, [0.5, 0.95], accuracy).alias("at"))
+    return times.select("PULocationID", "DOLocationID", "trips", F.col("at")[0].alias("median_s"), F.col("at")[1].alias("p95_s"))

@@ -123,17 +123,18 @@ def trip_id_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return D.unique_key_audit(D.backfill(read_documents(spark, root)), "trip_id")
 
 
-def document_clustered_layout(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
-    """Rewrite the backfilled documents clustered by pickup zone and time, and by hour bucket.
+def cluster_documents(spark: SparkSession, root: str, n_files: int | None = None) -> str:
+    """Rewrite the backfilled documents clustered by pickup zone and time, and by hour bucket; returns the folder.
 
     The clustering keys are stored beside ``doc_id`` and ``body`` so Parquet
     min/max statistics can skip files for zone, time and bucket lookups.
+    Documents without a zone or without a dated pickup lie apart from the others.
     """
     docs = read_documents(spark, root)
     filled = D.backfill(docs).select(
         "doc_id",
         "body",
-        D.V.get_as(F.col("v"), "$.pickup.location_id", "int").alias("pickup_location_id"),
+        D.pickup_zone().alias("pickup_location_id"),
         D.pickup_instant().alias("pickup_time"),
         "time_bucket",
     )
@@ -142,9 +143,23 @@ def document_clustered_layout(spark: SparkSession, root: str, n_files: int | Non
     # Backfill once; both layouts (and their range sampling) then read plain columns.
     filled.write.mode("overwrite").parquet(f"{folder}/backfilled")
     staged = spark.read.parquet(f"{folder}/backfilled")
-    clustered_write(staged, f"{folder}/by_zone_time", ["pickup_location_id", "pickup_time"], n)
+    # Dated documents without a zone come first. Undated ones come last, from the highest zone down, so that the
+    # file they share with dated ones doesn't span all zones.
+    zone, undated = F.col("pickup_location_id"), F.col("pickup_time").isNull()
+    part = F.when(undated, 2).when(zone.isNull(), 0).otherwise(1)
+    clustered_write(staged, f"{folder}/by_zone_time", [part, F.when(undated, -zone).otherwise(zone), "pickup_time"], n)
     clustered_write(staged, f"{folder}/by_bucket", ["time_bucket"], n)
-    return spark.read.parquet(f"{folder}/by_zone_time").select("doc_id", "body")
+    return folder
+
+
+def document_clustered_layout(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
+    """The backfilled documents, read back from their copy clustered by pickup zone and time."""
+    return spark.read.parquet(f"{cluster_documents(spark, root, n_files)}/by_zone_time").select("doc_id", "body")
+
+
+def document_zone_time_skipping(spark: SparkSession, root: str, n_files: int = 64) -> DataFrame:
+    """Files that each zone-and-day lookup may have to read once the documents are clustered."""
+    return D.files_per_lookup(spark.read.parquet(f"{cluster_documents(spark, root, n_files)}/by_zone_time"))
 
 
 # ---------------------------------------------------------------- lookups and counts

@@ -66,6 +66,30 @@ def curated_with_ingest_fallback(spark: SparkSession, root: str) -> DataFrame:
     return _curate(spark, events, "curated_fallback")
 
 
+def append_missing(events: DataFrame, store: str) -> None:
+    """Append to a curated store the events whose ``(device_id, event_ts)`` it lacks; a rerun adds nothing."""
+    held = events.sparkSession.read.parquet(store).select("device_id", "event_ts")
+    events.join(held, ["device_id", "event_ts"], "left_anti").write.mode("append").partitionBy("event_date").parquet(store)
+
+
+def sensor_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Valid retries that an invalid first copy hid from the curated store; they are appended to it and returned."""
+    folder = run_folder(spark, "retry_recovery")
+    S.first_valid_events(S.decode_events(read_messages(spark, root))).write.partitionBy("recovered").parquet(f"{folder}/valid")
+    valid = spark.read.schema(f"{S.CURATED_SCHEMA}, recovered boolean").parquet(f"{folder}/valid")
+    valid.where("not recovered").drop("recovered").write.partitionBy("event_date").parquet(f"{folder}/curated")
+    found = valid.where("recovered").drop("recovered")
+    append_missing(found, f"{folder}/curated")
+    return found
+
+
+def device_hourly_windows(spark: SparkSession, root: str, length: str = "1 hour") -> DataFrame:
+    """Health of every device per clock window of its curated events, written to a store of its own and read back."""
+    store = f"{run_folder(spark, 'device_windows')}/windows"
+    S.health_windows(S.clean_events(S.dedup_events(S.decode_events(read_messages(spark, root)))), length).write.parquet(store)
+    return spark.read.parquet(store)
+
+
 def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded message once per failed rule, written per reason and processing date."""
     store = f"{run_folder(spark, 'quarantine')}/quarantine"

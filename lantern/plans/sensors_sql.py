@@ -166,3 +166,19 @@ SELECT device_id, lag_band, COUNT(*) AS n_messages FROM b GROUP BY 1, 2 ORDER BY
 
 # A stopped and restarted replay returns exactly the rows of an uninterrupted one.
 SENSOR_STREAM_RESTART_SQL = SENSOR_WATERMARK_REPLAY_SQL
+
+SENSOR_RETRY_RECOVERY_SQL = f"""
+WITH {_DECODED},
+v AS (SELECT *, row_number() OVER (PARTITION BY device_id, event_ts ORDER BY ingest_ts, "partition", "offset") AS turn
+      FROM decoded WHERE event_ts IS NOT NULL AND {_CLEAN})
+SELECT {_EVENT}, CAST(event_ts AS DATE) AS event_date FROM v
+WHERE turn = 1 AND (device_id, event_ts) NOT IN (SELECT (device_id, event_ts) FROM ({CURATED_SENSOR_EVENTS_SQL}))
+"""
+
+DEVICE_HOURLY_WINDOWS_SQL = f"""
+SELECT device_id, date_trunc('hour', event_ts) AS window_start, date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS n_events, AVG(temperature_c) AS avg_temperature_c, MIN(temperature_c) AS min_temperature_c,
+       MAX(temperature_c) AS max_temperature_c, MAX(vibration_g) AS max_vibration_g,
+       COUNT(*) FILTER (WHERE status = 'WARN') AS n_warn, COUNT(*) FILTER (WHERE status = 'FAIL') AS n_fail
+FROM ({CURATED_SENSOR_EVENTS_SQL}) GROUP BY 1, 2, 3
+"""

@@ -85,6 +85,17 @@ def zone_hourly_demand(spark: SparkSession, root: str, year: str = YEAR, month:
     return trips.zone_hourly_demand(read_trips(spark, root), year, month)
 
 
+def route_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and slow travel times between every pair of zones, over all years."""
+    return trips.route_travel_times(normalized_trips(spark, root))
+
+
+def served_summary_reconciliation(spark: SparkSession, root: str, year: str = YEAR) -> DataFrame:
+    """Served summary of one year against one freshly computed from the trips, key by key."""
+    served = read_summary(spark, root).where(f"year = {int(year)}")
+    return summary.reconcile(monthly_summary(spark, root, year), served)
+
+
 # ---------------------------------------------------------------- trip quality
 
 

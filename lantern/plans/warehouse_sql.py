@@ -175,3 +175,17 @@ SELECT 3, 'target_gate',
        CASE WHEN src.v > 0 THEN 'skipped' WHEN tgt.v <= 0 THEN 'passed' ELSE 'failed' END,
        CASE WHEN src.v <= 0 THEN tgt.v END FROM src, tgt
 """
+
+SERVED_SUMMARY_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT *, 1 AS known FROM ({MONTHLY_SUMMARY_SQL})),
+s AS (SELECT year, month, passenger_count, COUNT(*) AS n, MAX(avg_total_amount) AS a, MAX(n_trips) AS t
+      FROM served_summary WHERE year = 2019 GROUP BY 1, 2, 3)
+SELECT COALESCE(f.year, s.year) AS year, COALESCE(f.month, s.month) AS month,
+       COALESCE(f.passenger_count, s.passenger_count) AS passenger_count,
+       CASE WHEN n IS NULL THEN 'new' WHEN known IS NULL THEN 'stale'
+            WHEN n = 1 AND avg_total_amount IS NOT DISTINCT FROM a AND n_trips IS NOT DISTINCT FROM t THEN 'same'
+            ELSE 'changed' END AS state,
+       COALESCE(n, 0) AS served_rows, avg_total_amount AS fresh_avg, CASE WHEN n = 1 THEN a END AS served_avg,
+       n_trips AS fresh_trips, CASE WHEN n = 1 THEN t END AS served_trips
+FROM f FULL JOIN s ON f.year = s.year AND f.month = s.month AND f.passenger_count = s.passenger_count
+"""

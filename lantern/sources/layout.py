@@ -6,6 +6,8 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -26,14 +28,16 @@ def clustered_write(df: DataFrame, path: str, cluster_by: Sequence[str | Column]
     Range partitioning on the leading keys gives each file a narrow slice of
     them; the sort within a file keeps Parquet row-group statistics tight. A hot
     leading key is split across several files by the trailing keys, since the
-    ranges are cut over the whole key tuple.
+    ranges are cut over the whole key tuple. A hash of the row comes last, so
+    rows that share all keys, such as those without any, are split too.
     """
     n = n_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range cuts need at least two files to separate anything.
     n = max(2, n)
     keys = list(cluster_by)
+    row = F.xxhash64(*[f.name for f in df.schema if isinstance(f.dataType, AtomicType)])
     (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(n, *keys, row)
         .sortWithinPartitions(*keys)
         .write.mode(mode)
         .parquet(path)

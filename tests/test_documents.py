@@ -82,6 +82,26 @@ def test_backfill_adds_meta_when_absent_and_fills_empty_meta(spark):
     assert b["meta"] == {"time_bucket": {"$date": "2019-03-01T01:00:00.000Z"}}
 
 
+def test_backfill_finds_only_the_documents_own_meta(spark):
+    bodies = [  # made-up bodies: each "meta" but the document's own must stay as it is
+        '{"note": {"meta": {"a": 7.0}}, "text": "\\"meta\\": {", "list": [{"meta": {}}], %s, "meta" : {"b": 1.50}}\n',
+        '{%s, "meta": null, "last": 7.0}',
+        '{%s, "meta": "kept"} \n',
+        '{"note": {"meta": {"a": 7.0}}, %s}',
+        '{"meta": { }, %s}',
+    ]
+    pickup = '"pickup": {"time": {"$date": "2019-03-01T01:30:00.000Z"}}'
+    rows = [(str(i), b % pickup) for i, b in enumerate(bodies)]
+    bucket = {"$date": "2019-03-01T01:00:00.000Z"}
+    once = D.backfill(D.parse_documents(spark.createDataFrame(rows, "doc_id string, body string"))).select("doc_id", "body")
+    found = [r.body for r in once.orderBy("doc_id").collect()]
+    for (_, before), after, meta in zip(rows, found, [{"b": 1.5, "time_bucket": bucket}, {"time_bucket": bucket}, "kept",
+                                                      {"time_bucket": bucket}, {"time_bucket": bucket}]):
+        assert json.loads(after) == json.loads(before) | {"meta": meta, "trip_id": "2019-03-01T01:30:00.000Z:na:na:na"}
+    assert '"b": 1.50' in found[0] and '"last": 7.0' in found[1]
+    assert [r.body for r in D.backfill(D.parse_documents(once)).orderBy("doc_id").collect()] == found
+
+
 def test_backfill_rerun_changes_nothing(spark, data_root):
     d = P.read_documents(spark, os.path.join(data_root, "sf0.001"))
     start, end = D.extent_window(d)
@@ -142,9 +162,19 @@ def test_store_build_repeats_ids_of_repeated_rows(spark, data_root):
 def test_clustered_layout_keeps_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     laid = P.document_clustered_layout(spark, root)
-    filled = P.document_backfill(spark, root)
+    filled = D.backfill(P.read_documents(spark, root)).select("doc_id", "body")
     assert laid.count() == filled.count()
-    assert laid.select("doc_id").exceptAll(filled.select("doc_id")).count() == 0
+    assert laid.exceptAll(filled).count() == 0
+
+
+def test_clustered_lookups_read_few_files_of_even_size(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    files = spark.read.parquet(f"{P.cluster_documents(spark, root, 64)}/by_zone_time")
+    sizes = [r["count"] for r in files.groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes)
+    lookups = D.files_per_lookup(files).collect()
+    assert sum(r.n_docs for r in lookups) == files.where("pickup_location_id is not null and pickup_time is not null").count()
+    assert all(1 <= r.files_read <= 4 + 2 * r.n_docs * r.n_files / sum(sizes) for r in lookups)
 
 
 def test_nearest_ties_break_by_doc_id(spark):

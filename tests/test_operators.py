@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from lantern.functions.text import number_text
 from lantern.functions.time import epoch_to_timestamp, to_utc
 from lantern.operators import documents as D
 from lantern.operators import rules, sensors
+from lantern.plans import warehouse
 from sensor_rows import at, messages, payload
 
 
@@ -77,3 +79,16 @@ def test_null_temperature_can_be_kept(spark):
     deduped = sensors.dedup_events(sensors.decode_events(rows))
     assert sensors.clean_events(deduped).count() == 0
     assert sensors.clean_events(deduped, keep_null_temperature=True).count() == 1
+
+
+def test_route_times_lie_at_their_ranks(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    rides = warehouse.normalized_trips(spark, root).where("tpep_dropoff_datetime > tpep_pickup_datetime and DOLocationID is not null")
+    rides = rides.selectExpr("PULocationID", "DOLocationID", "unix_timestamp(tpep_dropoff_datetime) - unix_timestamp(tpep_pickup_datetime) s")
+    routes = warehouse.route_travel_times(spark, root)
+    ranks = rides.join(routes, ["PULocationID", "DOLocationID"]).groupBy("PULocationID", "DOLocationID", "trips").agg(
+        *[F.expr(f"avg(cast(s {sign} {c} as int))").alias(f"{c}_{name}") for c in ("median_s", "p95_s") for sign, name in (("<=", "to"), ("<", "below"))],
+        F.count("*").alias("n")).collect()
+    assert sum(r.n for r in ranks) == rides.count()
+    for r in ranks:
+        assert r.trips == r.n and r.median_s_to >= 0.49 and r.median_s_below <= 0.51 and r.p95_s_to >= 0.94 and r.p95_s_below <= 0.96

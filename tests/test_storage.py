@@ -49,7 +49,7 @@ def test_clustered_layout_narrows_file_ranges(spark, data_root):
     per_file = laid.groupBy(F.col("_metadata.file_path")).agg(
         F.min("PULocationID").alias("lo"), F.max("PULocationID").alias("hi"))
     spans = [r.hi - r.lo for r in per_file.collect()]
-    assert len(spans) >= 4 and max(spans) < 265
+    assert len(spans) >= 4 and sum(spans) <= 265
     assert laid.count() == read_trips(spark, root).where("year = '2019'").count()
 
 

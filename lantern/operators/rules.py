@@ -105,11 +105,14 @@ def quality_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return metrics_to_rows(rule_counts(df, rules), [r.label for r in rules])
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """Labels of the rules a row breaks, in order of the rules; empty for a clean row."""
+    return F.array_compact(F.array(*[F.when(r.violation, F.lit(r.label)) for r in rules]))
+
+
 def rule_hits(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row once per rule it breaks, with the rule label in ``metric``; one scan, no shuffle."""
-    labels = F.array(*[F.when(r.violation, F.lit(r.label)) for r in rules])
-    broken = F.filter(labels, lambda x: x.isNotNull())
-    return df.select(F.explode(broken).alias("metric"), *df.columns)
+    return df.select(F.explode(broken_rules(rules)).alias("metric"), *df.columns)
 
 
 def gate_verdict(total: DataFrame, threshold: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ streaming form in :mod:`lantern.streaming.jobs`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,6 +251,35 @@ def health_windows(curated: DataFrame, length: str = "1 hour") -> DataFrame:
              "min_temperature_c", "max_temperature_c", "max_vibration_g", "n_warn", "n_fail")
 
 
+def fault_episodes(curated: DataFrame, slice_by: str = "hour") -> DataFrame:
+    """Unbroken runs of warnings or of failures per device, and when the status changed after each.
+
+    Events without a status are passed over. Runs are found within slices of a
+    device's time, so that a busy device is spread over many tasks; only the
+    first and last run of each slice, two small rows, are then joined along the
+    device's whole time.
+    """
+    events = curated.where(F.col("status").isNotNull()).select(
+        "device_id", "status", "event_ts", F.date_trunc(slice_by, "event_ts").alias("slice"))
+    within = Window.partitionBy("device_id", "slice").orderBy("event_ts")
+    change = F.coalesce((F.lag("status").over(within) != F.col("status")).cast("int"), F.lit(0))
+    runs = events.withColumn("change", change).withColumn("run", F.sum("change").over(within)) \
+        .groupBy("device_id", "slice", "run", "status") \
+        .agg(F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), F.count("*").alias("n_events")) \
+        .withColumn("changed_ts", F.lead("start_ts").over(Window.partitionBy("device_id", "slice").orderBy("run")))
+    inner = (F.col("run") > 0) & F.col("changed_ts").isNotNull()
+
+    along = Window.partitionBy("device_id").orderBy("start_ts")
+    goes_on = (F.lag("status").over(along) == F.col("status")) & (F.lag("slice").over(along) != F.col("slice"))
+    joined = runs.where(~inner).withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("episode", F.sum("new").over(along)) \
+        .groupBy("device_id", "episode", "status") \
+        .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_events").alias("n_events"),
+             F.max("changed_ts").alias("changed_ts")) \
+        .withColumn("changed_ts", F.coalesce("changed_ts", F.lead("start_ts").over(along)))
+    columns = ["device_id", "status", "start_ts", "end_ts", "n_events", "changed_ts"]
+    return runs.where(inner).select(columns).union(joined.select(columns)).where(F.col("status").isin("WARN", "FAIL"))
+
+
 def quarantine_rows(events: DataFrame, now: Column | None = None) -> DataFrame:
     """Every message once per failed rule, with ``reason`` and the processing ``date``."""
     clock = F.current_timestamp() if now is None else now

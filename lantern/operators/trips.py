@@ -55,8 +55,8 @@ def monthly_summary(trips: DataFrame, year: str = "2019") -> DataFrame:
     """Mean ``total_amount`` and trip count per partition year, month and passenger count.
 
     Uses the partition month. A NULL passenger count is grouped as -1. The mean
-    skips NULL amounts and is rounded half away from zero to 4 decimals; the
-    count includes every row. Partial aggregation runs before the shuffle, and
+    skips NULL amounts and is rounded half away from zero to 4 decimals, NULL
+    where it isn't finite; the count includes every row. Partial aggregation runs before the shuffle, and
     the output has at most one row per (month, passenger count).
     """
     rows = partition_filter(trips, year)
@@ -67,7 +67,7 @@ def monthly_summary(trips: DataFrame, year: str = "2019") -> DataFrame:
             encode_sentinel(F.col("passenger_count")).cast("decimal(10,2)").alias("passenger_count"),
         )
         .agg(
-            F.avg("total_amount").cast("decimal(18,4)").alias("avg_total_amount"),
+            F.avg("total_amount").try_cast("decimal(18,4)").alias("avg_total_amount"),
             F.count(F.lit(1)).alias("n_trips"),
         )
         .orderBy("year", "month", "passenger_count")

@@ -256,3 +256,24 @@ def document_store_build(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/documents")
     D.unique_key_audit(stored, "trip_id").write.mode("overwrite").parquet(f"{folder}/repeated_trip_ids")
     return stored
+
+
+def sync_trips(spark: SparkSession, trips: DataFrame, store: str) -> DataFrame:
+    """Append to a document store the trips whose ``trip_id`` it lacks, one document per id; a rerun adds nothing.
+
+    Returns the ids added, with the number of trips that carry each. Trips
+    without a pickup time have no id; their documents are set aside in the run's
+    folder. Documents already stored are not rewritten.
+    """
+    ensure_utc(spark)
+    folder = run_folder(spark, "trip_sync")
+    docs = D.backfill_nested(D.nest_trips(trips))
+    docs.where("trip_id IS NULL").write.parquet(f"{folder}/without_id")
+    found = docs.where("trip_id IS NOT NULL").groupBy("trip_id").agg(
+        F.first(F.struct(*docs.columns)).alias("document"), F.count(F.lit(1)).alias("n_trips"))
+    held = spark.read.schema(docs.schema).parquet(store).select("trip_id")
+    # Stored before the append, which changes what the store lacks.
+    found.join(held, "trip_id", "left_anti").write.parquet(f"{folder}/added")
+    added = spark.read.parquet(f"{folder}/added")
+    document_sink(added.select("document.*"), store)
+    return added.select("trip_id", "n_trips")

@@ -90,6 +90,39 @@ def device_hourly_windows(spark: SparkSession, root: str, length: str = "1 hour"
     return spark.read.parquet(store)
 
 
+def device_fault_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every device's runs of warnings or failures among its curated events."""
+    return S.fault_episodes(S.clean_events(S.dedup_events(S.decode_events(read_messages(spark, root)))))
+
+
+def _folder_key(text: F.Column) -> F.Column:
+    """Folder name for any text: texts may be empty, very long or differ only in case, which folder names don't allow."""
+    return F.coalesce(F.md5(text), F.lit("none"))
+
+
+def write_line_store(curated: DataFrame, store: str) -> None:
+    """Write curated events into folders by site, line and event date, with their UTC hour; busy folders get several files."""
+    keys = ["site_key", "line_key", "event_date"]
+    rows = curated.withColumns({"event_hour": F.hour("event_ts"), "site_key": _folder_key(F.col("site")), "line_key": _folder_key(F.col("line"))})
+    rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(store)
+
+
+def read_line_store(spark: SparkSession, store: str, site: str | None = None, line: str | None = None) -> DataFrame:
+    """Events of the store; with a site or a line only that one's folders are read."""
+    rows = spark.read.schema(f"{S.CURATED_SCHEMA}, event_hour int, site_key string, line_key string").parquet(store)
+    for name, value in (("site", site), ("line", line)):
+        if value is not None:
+            rows = rows.where(F.col(f"{name}_key") == _folder_key(F.lit(value)))
+    return rows.select(*S.EVENT_COLUMNS, "event_date", "event_hour")
+
+
+def curated_site_line_store(spark: SparkSession, root: str) -> DataFrame:
+    """Curated events stored by production line and day, read back."""
+    store = f"{run_folder(spark, 'line_store')}/events"
+    write_line_store(S.clean_events(S.dedup_events(S.decode_events(read_messages(spark, root)))), store)
+    return read_line_store(spark, store)
+
+
 def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded message once per failed rule, written per reason and processing date."""
     store = f"{run_folder(spark, 'quarantine')}/quarantine"

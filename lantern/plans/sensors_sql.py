@@ -175,6 +175,20 @@ SELECT {_EVENT}, CAST(event_ts AS DATE) AS event_date FROM v
 WHERE turn = 1 AND (device_id, event_ts) NOT IN (SELECT (device_id, event_ts) FROM ({CURATED_SENSOR_EVENTS_SQL}))
 """
 
+DEVICE_FAULT_EPISODES_SQL = f"""
+WITH cur AS ({CURATED_SENSOR_EVENTS_SQL}),
+e AS (SELECT device_id, status, event_ts, lead(event_ts) OVER d AS next_ts,
+             row_number() OVER d - row_number() OVER (PARTITION BY device_id, status ORDER BY event_ts) AS run
+      FROM cur WHERE status IS NOT NULL WINDOW d AS (PARTITION BY device_id ORDER BY event_ts))
+SELECT device_id, status, MIN(event_ts) AS start_ts, MAX(event_ts) AS end_ts, COUNT(*) AS n_events,
+       CASE WHEN COUNT(next_ts) = COUNT(*) THEN MAX(next_ts) END AS changed_ts
+FROM e WHERE status IN ('WARN', 'FAIL') GROUP BY device_id, status, run
+"""
+
+CURATED_SITE_LINE_STORE_SQL = f"""
+SELECT *, CAST(hour(event_ts) AS INT) AS event_hour FROM ({CURATED_SENSOR_EVENTS_SQL})
+"""
+
 DEVICE_HOURLY_WINDOWS_SQL = f"""
 SELECT device_id, date_trunc('hour', event_ts) AS window_start, date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end,
        COUNT(*) AS n_events, AVG(temperature_c) AS avg_temperature_c, MIN(temperature_c) AS min_temperature_c,

@@ -239,6 +239,28 @@ def gated_summary_load(spark: SparkSession, root: str, year: str = YEAR, thresho
     return result
 
 
+def clean_trip_load(spark: SparkSession, root: str, year: str = YEAR, target: str | None = None) -> DataFrame:
+    """Quarantine the trips that break a rule, and merge the summary of the clean ones into ``target``.
+
+    Quarantined trips are written once each with all rules they break. The
+    source gate checks the clean trips before anything reaches the target (a
+    fresh one by default); the target gate's verdict is recorded after the write.
+    """
+    ensure_utc(spark)
+    folder = run_folder(spark, "clean_load")
+    target = target or f"{folder}/summary"
+    checked = _normalized_year(spark, root, year).withColumn("broken_rules", rules.broken_rules(rules.trip_rules()))
+    checked.where("size(broken_rules) > 0").write.parquet(f"{folder}/quarantine")
+    clean = checked.where("size(broken_rules) = 0")
+    source = _evaluate_gate(spark, lambda: rules.report_total(rules.quality_report(clean, rules.trip_rules())), 0)
+    _record(_verdict_frame(spark, source), f"{folder}/source_gate")
+    if not source["passed"]:
+        raise GateFailed(f"source gate failed: {source}")
+    merged = store.upsert(spark, trips.monthly_summary(clean, year), target, SUMMARY_KEYS, SUMMARY_SCHEMA, "year", f"{folder}/staging")
+    _record(_verdict_frame(spark, _evaluate_gate(spark, lambda: summary.summary_violations(merged), 0)), f"{folder}/target_gate")
+    return merged
+
+
 # ---------------------------------------------------------------- landing and layout
 
 

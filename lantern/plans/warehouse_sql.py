@@ -189,3 +189,12 @@ SELECT COALESCE(f.year, s.year) AS year, COALESCE(f.month, s.month) AS month,
        n_trips AS fresh_trips, CASE WHEN n = 1 THEN t END AS served_trips
 FROM f FULL JOIN s ON f.year = s.year AND f.month = s.month AND f.passenger_count = s.passenger_count
 """
+
+CLEAN_TRIP_LOAD_SQL = f"""
+WITH n AS ({NORMALIZED_TRIPS_SQL} WHERE year = '2019'),
+clean AS (SELECT * FROM n
+          WHERE tpep_pickup_datetime < tpep_dropoff_datetime AND passenger_count IS NOT NULL
+            AND (trip_distance IS NULL OR trip_distance BETWEEN 0 AND 300)
+            AND (fare_amount IS NULL OR fare_amount BETWEEN 0 AND 1000))
+{MONTHLY_SUMMARY_SQL.replace("taxi_trips", "clean")}
+"""

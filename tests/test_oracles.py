@@ -15,7 +15,7 @@ CASES = [
         "summary_domain_check", "summary_duplicate_keys", "summary_violations", "target_quality_gate",
         "monthly_trip_totals", "summary_serving_view", "summary_upsert", "trip_month_landing",
         "trip_table_declare", "trip_clustered_layout", "zone_hourly_demand", "gated_summary_load",
-        "served_summary_reconciliation",
+        "served_summary_reconciliation", "clean_trip_load",
     ]
 ] + [
     (documents, documents_sql, name)
@@ -31,7 +31,7 @@ CASES = [
         "decoded_sensor_events", "corrupt_sensor_messages", "sensor_dedup", "curated_sensor_events",
         "curated_with_ingest_fallback", "late_sensor_events", "sensor_watermark_replay", "sensor_quarantine",
         "late_lag_histogram", "curated_counts_by_date", "sensor_stream_quality", "sensor_retry_recovery",
-        "device_hourly_windows",
+        "device_hourly_windows", "device_fault_episodes", "curated_site_line_store",
     ]
 ]
 

@@ -94,3 +94,37 @@ def test_csv_landing_keeps_line_breaks(spark, tmp_path):
     (tmp_path / "in.csv").write_text('site,n\n"two\nlines",1\nplain,2\n')
     landed = csv_ingest(spark, f"file://{tmp_path}/in.csv", f"file://{tmp_path}/landed", schema)
     assert sorted((r.site, r.n) for r in landed.collect()) == [("plain", 2), ("two\nlines", 1)]
+
+
+def test_sync_adds_each_missing_trip_once(spark, data_root, tmp_path):
+    from lantern.operators import documents as D
+    from lantern.plans.documents import sync_trips
+    from lantern.sources.tables import read_trips
+
+    trips, store = read_trips(spark, f"{data_root}/sf0.001"), str(tmp_path / "store")
+    every = D.backfill_nested(D.nest_trips(trips)).where("trip_id IS NOT NULL")
+    D.backfill_nested(D.nest_trips(trips.where("month = '01'"))).write.parquet(store)
+    before = spark.read.parquet(store)
+    held, n = {r[0] for r in before.select("trip_id").distinct().collect()}, before.count()
+    counts = {r[0]: r[1] for r in every.groupBy("trip_id").count().collect()}
+    added = {r[0]: r[1] for r in sync_trips(spark, trips, store).collect()}
+    assert added == {k: c for k, c in counts.items() if k not in held} and added
+    assert spark.read.parquet(store).count() == n + len(added)
+    assert sync_trips(spark, trips, store).count() == 0
+
+
+def test_a_production_line_is_read_from_its_own_folders(spark, tmp_path):
+    from lantern.operators.sensors import CURATED_SCHEMA
+    from lantern.plans.sensors import read_line_store, write_line_store
+
+    # Sites made up for the test: different case, empty, null, digits, too long for a folder name.
+    sites = ["Lyon", "lyon", "", None, "007", "é/" * 200]
+    rows = spark.createDataFrame([(f"d{i}", None, 1.0, None, None, s, "L1", None, None, None) for i, s in enumerate(sites)], CURATED_SCHEMA)
+    rows = rows.selectExpr("* EXCEPT (event_ts, event_date)", "timestamp'2026-05-01 23:10:00' event_ts", "date'2026-05-01' event_date")
+    write_line_store(rows, str(tmp_path / "lines"))
+    back = read_line_store(spark, str(tmp_path / "lines"))
+    assert {r.device_id: (r.site, r.event_hour) for r in back.collect()} == {f"d{i}": (s, 23) for i, s in enumerate(sites)}
+    one = read_line_store(spark, str(tmp_path / "lines"), site="lyon")
+    assert [r.device_id for r in one.collect()] == ["d1"]
+    files = spark.read.parquet(str(tmp_path / "lines")).selectExpr("_metadata.file_path path", "device_id")
+    assert files.select("path").distinct().count() == len(sites)

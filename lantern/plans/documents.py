@@ -232,10 +232,10 @@ def cross_store_counts(spark: SparkSession, root: str, year: int = 2019, zone: s
 # ---------------------------------------------------------------- documents from raw trips
 
 
-def trip_document_load(spark: SparkSession, root: str) -> DataFrame:
-    """Reshape every raw trip into a nested document and append it to a document store."""
+def trip_document_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Reshape every raw trip into a nested document and append it to ``store``, a fresh one by default; returns the store."""
     ensure_utc(spark)
-    store = f"{run_folder(spark, 'trip_document_load')}/documents"
+    store = store or f"{run_folder(spark, 'trip_document_load')}/documents"
     document_sink(D.nest_trips(read_trips(spark, root)), store)
     return spark.read.parquet(store)
 

@@ -190,25 +190,25 @@ def target_quality_gate(spark: SparkSession, root: str, threshold: int = 0,
     return frame
 
 
-def _served_copy(spark: SparkSession, root: str, folder: str) -> str:
-    """Materialise the served summary as the upsert target, partitioned by year."""
-    target = f"{folder}/served_summary"
-    read_summary(spark, root).write.mode("overwrite").partitionBy("year").parquet(target)
+def _served_target(spark: SparkSession, root: str, target: str) -> str:
+    """The upsert target, partitioned by year; where it is absent it starts as the served summary."""
+    if not store.path_exists(spark, target):
+        read_summary(spark, root).write.partitionBy("year").parquet(target)
     return target
 
 
-def summary_upsert(spark: SparkSession, root: str, year: str = YEAR) -> DataFrame:
-    """Upsert one year's monthly summary into the served summary by key; returns the merged target."""
+def summary_upsert(spark: SparkSession, root: str, year: str = YEAR, target: str | None = None) -> DataFrame:
+    """Upsert one year's monthly summary by key into ``target``, a copy of the served summary by default; returns it."""
     ensure_utc(spark)
     folder = run_folder(spark, "summary_upsert")
-    target = _served_copy(spark, root, folder)
+    target = _served_target(spark, root, target or f"{folder}/served_summary")
     updates = trips.monthly_summary(read_trips(spark, root), year)
     return store.upsert(spark, updates, target, SUMMARY_KEYS, SUMMARY_SCHEMA, "year", f"{folder}/staging")
 
 
 def gated_summary_load(spark: SparkSession, root: str, year: str = YEAR, threshold: int = 0,
-                       raise_on_failure: bool = False) -> DataFrame:
-    """Source gate, summary upsert, target gate, in order; one status row per stage.
+                       raise_on_failure: bool = False, target: str | None = None) -> DataFrame:
+    """Source gate, summary upsert into ``target``, target gate, in order; one status row per stage.
 
     A failed stage skips every later one and nothing more is written. The
     target gate runs after the write and does not undo it.
@@ -219,10 +219,11 @@ def gated_summary_load(spark: SparkSession, root: str, year: str = YEAR, thresho
     src = _evaluate_gate(spark, lambda: rules.report_total(trip_quality_report(spark, root, year)), threshold)
     stages.append((1, "source_gate", "passed" if src["passed"] else "failed", src["violations_total"]))
     if src["passed"]:
-        target = _served_copy(spark, root, folder)
-        updates = trips.monthly_summary(read_trips(spark, root), year)
+        target = _served_target(spark, root, target or f"{folder}/served_summary")
+        updates = trips.monthly_summary(read_trips(spark, root), year).persist()  # counted, then merged
         n_updates = updates.count()
         store.upsert(spark, updates, target, SUMMARY_KEYS, SUMMARY_SCHEMA, "year", f"{folder}/staging")
+        updates.unpersist()
         stages.append((2, "load", "done", n_updates))
         tgt = _evaluate_gate(
             spark, lambda: summary.summary_violations(store.read_partitioned(spark, target, SUMMARY_SCHEMA)),
@@ -272,6 +273,33 @@ def trip_month_landing(spark: SparkSession, root: str, year: str = YEAR,
     return landing.read_landed(spark, dst, year, months)
 
 
+def monthly_delivery_load(spark: SparkSession, root: str, year: str = YEAR, landed: str | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Load one year's trips month by month into a landed table and a summary table; one row per delivery.
+
+    Each month replaces its own earlier copy in ``landed`` and is merged by key
+    into ``target``, so delivering a month again changes neither. Absent tables
+    are made: the landed one empty, the summary as the served summary.
+    """
+    ensure_utc(spark)
+    folder = run_folder(spark, "monthly_delivery")
+    landed = landed or f"{folder}/trips"
+    target = _served_target(spark, root, target or f"{folder}/served_summary")
+    raw = trips.partition_filter(read_trips(spark, root), year)
+    delivered = [r["month"] for r in trips.row_counts(raw).collect() if r["month"] in landing.ALL_MONTHS]
+    report = []
+    for month in delivered:
+        landing.partitioned_ingest(raw, landed, year, [month])
+        rows = landing.read_landed(spark, landed, year, [month])
+        updates = trips.monthly_summary(rows, year).persist()
+        held = store.read_partitioned(spark, target, SUMMARY_SCHEMA).select(*SUMMARY_KEYS)
+        replaced = updates.join(held, list(SUMMARY_KEYS), "left_semi").count()
+        report.append((year, month, rows.count(), updates.count() - replaced, replaced))
+        store.upsert(spark, updates, target, SUMMARY_KEYS, SUMMARY_SCHEMA, "year", f"{folder}/staging")
+        updates.unpersist()
+    return spark.createDataFrame(report, "year string, month string, landed_rows bigint, inserted_keys bigint, replaced_keys bigint")
+
+
 def trip_table_declare(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Land every partition, declare the typed partitioned table over it, register and list partitions."""
     folder = run_folder(spark, "trip_table")

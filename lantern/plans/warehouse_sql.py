@@ -198,3 +198,12 @@ clean AS (SELECT * FROM n
             AND (fare_amount IS NULL OR fare_amount BETWEEN 0 AND 1000))
 {MONTHLY_SUMMARY_SQL.replace("taxi_trips", "clean")}
 """
+
+MONTHLY_DELIVERY_LOAD_SQL = f"""
+WITH u AS ({MONTHLY_SUMMARY_SQL}),
+k AS (SELECT DISTINCT year, month, passenger_count FROM served_summary)
+SELECT '2019' AS year, lpad(CAST(u.month AS VARCHAR), 2, '0') AS month, CAST(SUM(u.n_trips) AS BIGINT) AS landed_rows,
+       COUNT(*) - COUNT(k.year) AS inserted_keys, COUNT(k.year) AS replaced_keys
+FROM u LEFT JOIN k ON u.year = k.year AND u.month = k.month AND u.passenger_count = k.passenger_count
+GROUP BY u.month
+"""

@@ -15,7 +15,7 @@ CASES = [
         "summary_domain_check", "summary_duplicate_keys", "summary_violations", "target_quality_gate",
         "monthly_trip_totals", "summary_serving_view", "summary_upsert", "trip_month_landing",
         "trip_table_declare", "trip_clustered_layout", "zone_hourly_demand", "gated_summary_load",
-        "served_summary_reconciliation", "clean_trip_load",
+        "served_summary_reconciliation", "clean_trip_load", "monthly_delivery_load",
     ]
 ] + [
     (documents, documents_sql, name)

@@ -128,3 +128,17 @@ def test_a_production_line_is_read_from_its_own_folders(spark, tmp_path):
     assert [r.device_id for r in one.collect()] == ["d1"]
     files = spark.read.parquet(str(tmp_path / "lines")).selectExpr("_metadata.file_path path", "device_id")
     assert files.select("path").distinct().count() == len(sites)
+
+
+def test_jobs_write_to_named_targets_again(spark, data_root, tmp_path):
+    from lantern.plans import documents, warehouse
+
+    root, rows = f"{data_root}/sf0.001", lambda df: sorted(map(str, df.collect()))
+    store, target = str(tmp_path / "documents"), str(tmp_path / "summary")
+    once = documents.trip_document_load(spark, root, store).count()
+    assert documents.trip_document_load(spark, root, store).count() == 2 * once > 0
+    first = rows(warehouse.summary_upsert(spark, root, target=target))
+    assert rows(warehouse.summary_upsert(spark, root, target=target)) == first
+    again = warehouse.monthly_delivery_load(spark, root, landed=str(tmp_path / "trips"), target=target)
+    assert again.where("inserted_keys > 0").count() == 0
+    assert rows(spark.read.parquet(target)) == rows(warehouse.summary_upsert(spark, root, target=target).select(spark.read.parquet(target).columns))

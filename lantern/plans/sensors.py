@@ -196,6 +196,16 @@ def sensor_stream_quality(spark: SparkSession, root: str) -> DataFrame:
     return J.output_counts(spark, paths)
 
 
+def sensor_stream_on_broker(spark: SparkSession, root: str) -> DataFrame:
+    """Curated events of the whole stream job over a source with the broker's columns alone.
+
+    The job is the one that keeps running on a broker; here it takes up the
+    table's files and stops once all are processed.
+    """
+    paths = _whole_table_stream(spark, root, ("curated", "quarantine", "summary"))
+    return J.read_curated(spark, paths.curated).drop("epoch_id")
+
+
 def sensor_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """The quality summary row of the table read as one micro-batch, written once as JSON."""
     paths = _whole_table_stream(spark, root, ("summary",))

@@ -93,6 +93,9 @@ WITH {_DECODED}, {_dedup('decoded')}
 SELECT {_EVENT}, CAST(event_ts AS DATE) AS event_date FROM dd WHERE {_CLEAN}
 """
 
+# With the whole table in one micro-batch no event is late.
+SENSOR_STREAM_ON_BROKER_SQL = CURATED_SENSOR_EVENTS_SQL
+
 CURATED_WITH_INGEST_FALLBACK_SQL = f"""
 WITH {_DECODED},
 fb AS (SELECT * REPLACE (coalesce(event_ts, ingest_ts) AS event_ts) FROM decoded),

@@ -30,7 +30,7 @@ CASES = [
     for name in [
         "decoded_sensor_events", "corrupt_sensor_messages", "sensor_dedup", "curated_sensor_events",
         "curated_with_ingest_fallback", "late_sensor_events", "sensor_watermark_replay", "sensor_quarantine",
-        "late_lag_histogram", "curated_counts_by_date", "sensor_stream_quality", "sensor_retry_recovery",
+        "late_lag_histogram", "curated_counts_by_date", "sensor_stream_quality", "sensor_stream_on_broker", "sensor_retry_recovery",
         "device_hourly_windows", "device_fault_episodes", "curated_site_line_store",
     ]
 ]

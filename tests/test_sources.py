@@ -40,7 +40,8 @@ def test_rule_filters(spark):
     ts = "2026-05-01T12:00:00Z"
     rows = messages(spark, [
         (payload("a", ts, -50.1, 0.0), at(12)),
-        (payload("b", ts, float("nan"), -0.01), at(12)),
+        (payload("b", ts, "NaN", -0.01), at(12)),
+        (payload("e", ts, float("nan")), at(12)),  # a bare NaN, which isn't JSON
         (payload("c", ts, 150.0, None), at(12)),
         (payload(None, ts), at(12)),
         ("", at(12)),
@@ -48,4 +49,4 @@ def test_rule_filters(spark):
     d = S.decode_events(rows)
     assert sorted(r.device_id for r in S.invalid_temperature(d).collect()) == ["a", "b"]
     assert [r.device_id for r in S.invalid_vibration(d).collect()] == ["b"]
-    assert S.missing_key(d).count() == 2 and S.corrupt_json(d).count() == 1
+    assert S.missing_key(d).count() == 3 and S.corrupt_json(d).count() == 2

@@ -1,9 +1,10 @@
 """Licence scans: known licence sentences, and rules over their order in a text.
 
-Everything runs as DataFrame functions: texts are split into sentences, each
-sentence is normalised and looked up among the known ones, and the sequence of
-identifiers is matched against the rules. A rule takes the identifiers it
-matched, so that a full licence text isn't reported again by a shorter rule.
+Everything runs as DataFrame functions: texts are reduced to words and sentence
+edges, known sentences are found whole, and the sequence of their identifiers is
+matched against the rules. A rule takes the identifiers it matched, so that a
+full licence text isn't reported again by a shorter rule. Licences that a text
+declares in ``SPDX-License-Identifier`` lines are taken as they are written there.
 """
 
 from __future__ import annotations
@@ -35,9 +36,6 @@ SENTENCES = {
     "by-nc-short": "Licensed under CC BY-NC 4.0.",
     "by-long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "by-nc-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    "spdx-mit": "SPDX-License-Identifier: MIT",
-    "spdx-apache": "SPDX-License-Identifier: Apache-2.0",
-    "spdx-gpl3": "SPDX-License-Identifier: GPL-3.0-or-later",
 }
 # Rules in order of precedence: the licence, and the sentences that must follow each other.
 RULES = [
@@ -58,31 +56,44 @@ RULES = [
     ("CC-BY-SA-4.0", ["by-sa-short"]),
     ("CC-BY-NC-4.0", ["by-nc-short"]),
     ("CC-BY-NC-4.0", ["by-nc-long"]),
-    ("MIT", ["spdx-mit"]),
-    ("Apache-2.0", ["spdx-apache"]),
-    ("GPL-3.0-or-later", ["spdx-gpl3"]),
 ]
-# Sentences end at a full stop or the like, and at a line break before a capitalised word, whose line may follow
-# one without a full stop. Other line breaks only wrap a sentence.
-BOUNDARY = r"(?<=[.!?;:])\s+|\n\s*(?=\p{Lu}\p{Ll})"
-NOISE = r"[^\p{L}\p{N}]+"
+# Sentences end at a full stop or the like, and at a line break before a capital, whose line may follow one without
+# a full stop. Other line breaks only wrap a sentence. Each end becomes one EDGE, with all signs around it.
+EDGE = "\u2029"
+NOISE = r"[^\p{L}\p{N}]"
+BOUNDARY = rf"(?<!{NOISE})(?:{NOISE}*?(?:[.!?;:]\s|{EDGE}){NOISE}*+|[^\p{{L}}\p{{N}}\n]*+\n{NOISE}*+(?=\p{{Lu}}))"
+# A declared licence expression, such as (MIT OR Apache-2.0), ends with its line or before what else stands there.
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*"
+SPDX = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*+)"
 
 
 def _normalised(sentence: str) -> str:
     return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
 
 
+def _pattern(sentence: str) -> str:
+    """Matches a known sentence, which may have edges at its inner signs."""
+    return f"[ {EDGE}]".join(map(_normalised, re.split(r"(?<=[,.!?;:])\s+", sentence)))
+
+
 def licence_sentences(text: Column, sentences: dict[str, str] | None = None) -> Column:
     """Identifiers of the known licence sentences of a text, in order."""
     known: dict[str, str] = {}
-    for name, wording in (sentences or SENTENCES).items():
-        for part in re.split(r"(?<=[.!?;:])\s+", wording):  # a sentence with inner stops is known by its longest part
-            if len(part) == max(map(len, re.split(r"(?<=[.!?;:])\s+", wording))):
-                known[_normalised(part)] = name
+    wordings = sentences or SENTENCES
+    for name, wording in wordings.items():
+        if known.setdefault(_normalised(wording), name) != name:
+            raise ValueError(f"{name} and {known[_normalised(wording)]} are the same sentence")
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    longest = max(map(len, known)) * 2
-    likely = F.filter(F.split(text, BOUNDARY), lambda s: F.length(s).between(8, longest))
-    return F.array_compact(F.transform(likely, lambda s: table[F.trim(F.regexp_replace(F.lower(s), NOISE, " "))]))
+    words = F.regexp_replace(F.regexp_replace(text, BOUNDARY, EDGE), rf"[^\p{{L}}\p{{N}}{EDGE}]+", " ")
+    edged = F.concat(F.lit(EDGE), F.trim(F.lower(words)), F.lit(EDGE))
+    wanted = f"{EDGE}({'|'.join(map(_pattern, wordings.values()))})(?={EDGE})"
+    return F.transform(F.regexp_extract_all(edged, F.lit(wanted), F.lit(1)), lambda s: table[F.translate(s, EDGE, " ")])
+
+
+def declared_licences(text: Column) -> Column:
+    """Licences named in the ``SPDX-License-Identifier`` lines of a text, in order; exceptions stay with their licence."""
+    named = F.transform(F.regexp_extract_all(text, F.lit(SPDX), F.lit(1)), lambda s: F.split(F.translate(s, "()", ""), r"\s+(?:AND|OR)\s+"))
+    return F.array_distinct(F.flatten(named))
 
 
 def matched_rules(ids: Column, rules: list[tuple[str, list[str]]] | None = None) -> Column:
@@ -100,9 +111,11 @@ def matched_rules(ids: Column, rules: list[tuple[str, list[str]]] | None = None)
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, ``licences`` and the recognised ``sentences`` of every whole text.
 
-    Texts without a licence, null and empty ones have empty arrays. Repeated
-    rows stay, an empty table gives an empty result, other columns are left out.
+    Declared licences follow those that sentences show. Texts without a licence,
+    null and empty ones have empty arrays. Repeated rows stay, an empty table
+    gives an empty result, other columns are left out.
     """
-    found = docs.select(F.col(id_col).alias("id"), licence_sentences(whole_text(text_col)).alias("sentences"))
-    licences = F.when(F.size("sentences") > 0, matched_rules(F.col("sentences"))).otherwise(F.array().cast("array<string>"))
-    return found.select(F.col("id").alias(id_col), licences.alias("licences"), "sentences")
+    text = whole_text(text_col)
+    found = docs.select(F.col(id_col).alias("id"), licence_sentences(text).alias("sentences"), declared_licences(text).alias("declared"))
+    shown = F.when(F.size("sentences") > 0, matched_rules(F.col("sentences"))).otherwise(F.array().cast("array<string>"))
+    return found.select(F.col("id").alias(id_col), F.array_union(shown, F.col("declared")).alias("licences"), "sentences")

@@ -72,8 +72,8 @@ def _normalised(sentence: str) -> str:
 
 
 def _pattern(sentence: str) -> str:
-    """Matches a known sentence, which may have edges at its inner signs."""
-    return f"[ {EDGE}]".join(map(_normalised, re.split(r"(?<=[,.!?;:])\s+", sentence)))
+    """Matches a known sentence however it is wrapped: a line break before a capital may be an edge or lie within it."""
+    return _normalised(sentence).replace(" ", f"[ {EDGE}]")
 
 
 def licence_sentences(text: Column, sentences: dict[str, str] | None = None) -> Column:

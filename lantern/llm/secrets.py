@@ -90,7 +90,7 @@ def find_secrets(text: str) -> list[Span]:
     """All secrets of a whole text, by start and then by kind as listed in KINDS.
 
     Spans of the fixed patterns cover the whole match. Literals of sensitive
-    names are added where they overlap none of those.
+    names are added, whole, where those don't cover them.
     """
     found = []
     if _ASSIGN_HINT.search(text):
@@ -100,13 +100,12 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
     if _ASSIGN_HINT.search(text):
         held = sorted((s.start, s.end) for s in found)
-        named = sorted(set(_assigned(text)))
-        at, reach = 0, 0
-        for span in named:
-            while at < len(held) and held[at][0] < span.end:
-                reach = max(reach, held[at][1])
+        at, start, end = 0, 0, 0  # the run of touching spans that begins last before the literal
+        for span in sorted(set(_assigned(text))):
+            while at < len(held) and held[at][0] <= max(span.start, end):
+                start, end = (start, max(end, held[at][1])) if held[at][0] <= end else held[at]
                 at += 1
-            if reach <= span.start:
+            if not start <= span.start < span.end <= end:
                 found.append(span)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 

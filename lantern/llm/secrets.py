@@ -30,14 +30,21 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 # A target name within the 100 characters before an operator, quoted or indexed or not.
 _TARGET = re.compile(r"""([A-Za-z_][\w.-]{0,99})["']?\]?[ \t]*$""")
 _OPERATOR = re.compile(r"=>|:=|(?<![=!<>+*/-])=(?!=)|:(?![:/=])")
-_OPERAND = re.compile(r"""[ \t(]*(?:[rbuf]{0,2}(["'`])((?:\\.|(?!\1)[^\\\n]){1,4000})\1|([A-Za-z_][\w.]{0,99})(?![\w(]))""")
+_OPERAND = re.compile(r"""[ \t(]*(?:[rbuf]{0,2}(["'`])((?:\\.|(?!\1)[^\\\n])++)\1|([A-Za-z_][\w.]{0,99})(?![\w(]))""")
 _JOIN = re.compile(r"[ \t)]*[+.&][ \t]*(?=[\"'`\w])")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # Words that make a name sensitive, and pairs that do so together.
 SENSITIVE = {"password", "passwd", "pwd", "passphrase", "secret", "token", "apikey", "credential", "credentials", "bearer"}
 SENSITIVE_PAIRS = {("api", "key"), ("private", "key"), ("access", "key"), ("signing", "key"), ("encryption", "key"),
                    ("account", "key"), ("auth", "key"), ("db", "pass"), ("user", "pass"), ("connection", "string")}
-_PLACEHOLDER = re.compile(r"(?i)example|changeme|your|placeholder|xxxx|\*\*\*|[<>{}$%\s]|^(.)\1*$")
+# Whole values that stand for others: templates, filler words and one repeated sign.
+_PLACEHOLDER = re.compile(r"""(?ix)\$?\{\{?[^{}]*\}\}? | \$\w+ | \$\([^()]*\) | <[^<>]*> | %\w+% | %\(\w+\)s | (.)\1*
+    | (?:example|change|me|this|your|my|here|placeholder|insert|api|key|token|secret|password|x|[-_*. ])++""")
+# The start of a configuration line before its name, and its unquoted value up to a comment.
+_LINE_START = re.compile(r"""[ \t]*(?:[#;][ \t]*)?(?:(?:export|set|ENV|ARG|-)[ \t]+)?["']?""")
+_REST = re.compile(r"""[ \t]*([^\s"'`](?:[^\s]|[ \t]+(?![ \t#;]|$))*+)""", re.M)
+# Unquoted values that are code: names without digits, paths of names, calls, indexes and the like.
+_CODE = re.compile(r"[A-Za-z_$][A-Za-z_$]*[,;]?|[A-Za-z_$][\w$]*(?:(?:\.|->|::|\?\.)[A-Za-z_]\w*)+[,;]?|(?:new |await )?[A-Za-z_$][\w$.:>-]*[(\[{].*|[(\[{|>&*].*")
 
 
 class Span(NamedTuple):
@@ -57,14 +64,27 @@ def name_score(name: str) -> float:
 
 def literal_score(value: str) -> float:
     """How much a literal looks like a secret: bits per character, scaled to 0..1; 0 for short ones and placeholders."""
-    if len(value) < 8 or _PLACEHOLDER.search(value):
+    if len(value) < 8 or _PLACEHOLDER.fullmatch(value):
         return 0.0
     return min(1.0, -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) / 4)
 
 
+def _unquoted(text: str, name_at: int, operator: re.Match) -> list[tuple[int, int]]:
+    """The unquoted value of a configuration line; code isn't one, nor are several words unless they follow ``name=``."""
+    line = text.rfind("\n", max(0, name_at - 100), name_at) + 1
+    if (not line and name_at > 100) or not _LINE_START.fullmatch(text, line, name_at):
+        return []
+    value = _REST.match(text, operator.end())
+    if not value or _CODE.fullmatch(value[1]):
+        return []
+    tight = operator[0] == "=" and value.start(1) == operator.end()
+    return [value.span(1)] if tight or not re.search(r"\s", value[1]) else []
+
+
 def _assigned(text: str) -> Iterator[Span]:
     """Literals that reach sensitive names, directly, joined with ``+`` or through constants."""
     constants: dict[str, list[tuple[int, int]]] = {}
+    scores: dict[tuple[tuple[int, int], ...], float] = {}
     for operator in _OPERATOR.finditer(text):
         reach = max(0, operator.start() - 104)
         target = _TARGET.search(text, max(text.rfind("\n", reach, operator.start()) + 1, reach), operator.start())
@@ -77,12 +97,19 @@ def _assigned(text: str) -> Iterator[Span]:
             if not more:
                 break
             at = more.end()
+        name = target[1]
+        if not literals and name_score(name):
+            literals = _unquoted(text, target.start(), operator)
         if not literals:
             continue
-        name = target[1]
-        constants[name] = literals[:64]
-        value = "".join(text[a:b] for a, b in literals)
-        if name_score(name) * literal_score(value) >= 0.6:
+        literals = list(dict.fromkeys(literals))  # a constant joined with itself would double without end
+        constants[name] = literals
+        if not name_score(name):
+            continue
+        key = tuple(literals)
+        if key not in scores:
+            scores[key] = literal_score("".join(text[a:b] for a, b in literals))
+        if scores[key] >= 0.6:
             yield from (Span(a, "named", b, name) for a, b in literals)
 
 

@@ -13,3 +13,27 @@ def test_passwords_with_signs_are_masked_whole(spark):
     assert found(text) == ['password = "hunter2hu', "hunter2hu!nter2"]
     rows = spark.createDataFrame([(text,)], "text string")
     assert rows.select(secrets.redacted()).first()[0] == '[secret]" and more'
+
+
+@pytest.mark.parametrize("line, value", [
+    ("DB_PASS=Xk39fj20fkd", "Xk39fj20fkd"),
+    ("  private_key: Zk39fj2LQp8x  # rotated", "Zk39fj2LQp8x"),
+    ("export USER_PASS=k9$fj<20fkd", "k9$fj<20fkd"),
+    ("db.passphrase=correct horse battery", "correct horse battery"),
+    ("pwd = 'Xk$9fj20fkdQ'", "Xk$9fj20fkdQ"),
+    ('private_key = "-----BEGIN KEY-----\\nMIIx9f2kQ"', "-----BEGIN KEY-----\\nMIIx9f2kQ"),
+    ('credentials = "' + "Zk39fj2LQp8x" * 500 + '"', "Zk39fj2LQp8x" * 500),
+])
+def test_values_of_configuration_lines_and_with_any_sign(line, value):
+    assert found(f"[main]\n{line}\nport=80") == [value]
+
+
+@pytest.mark.parametrize("line", ["DB_PASS=${DB_PASS_PROD}", "private_key: <private-key-1>", "db_pass = 'your-password-here'", "private_key = load_key(path2)",
+                                  "private_key = config.private_key2", "private_key: The key to sign with."])
+def test_templates_and_code_are_no_secrets(line):
+    assert found(line) == []
+
+
+def test_constants_of_many_pieces():
+    pieces = [f"q{i}Zk" for i in range(100)]
+    assert found("BASE = " + " + ".join(f'"{p}"' for p in pieces) + "\ndb_pass = BASE") == pieces

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm import bpe, imatch, language, licences, neighbours, packing, secrets, simhash, token_counts, warc
+from lantern.llm import bpe, centroids, imatch, language, lexical, licences, neighbours, packing, repeats, secrets, simhash, token_counts, warc
 from lantern.llm.batches import tokenizer_path
 from lantern.llm.edits import compare_edits
 from lantern.sources.tables import read_table
@@ -104,3 +104,25 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document less the words of 35-word windows that stand elsewhere too, with a digest of what is kept."""
+    left = repeats.without_repeats(read_table(spark, root, "documents"), words=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "longest_repeat")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that best match each benchmark item by its words."""
+    return lexical.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings in 8 clusters, each vector with its squared distance, the inertia and its centroid's digest."""
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    clustered, centres = centroids.cluster_vectors(read_table(spark, root, "embeddings"), draw, k=8, rounds=10)
+    inertia = {r[0]: r[1] for r in clustered.groupBy("cluster").agg(F.sum("distance")).collect()}
+    facts = [(i, inertia.get(i, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+             for i, c in enumerate(centres)]
+    about = spark.createDataFrame(facts, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return clustered.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -3,7 +3,7 @@
 Vectors are stored twice: in full, and as an approximation that keeps for each
 dimension only the cell, one of a few equal parts of its range, that the
 component lies in. From an approximation, tables of cell edges give the least and
-the greatest distance to each centroid. If one centroid's greatest distance lies
+the greatest distance to each centroid, compared with that to their middle. If one centroid's greatest distance lies
 below all others' least ones, it is the nearest. Full vectors are fetched only
 where the intervals overlap, or where a vector changes its cluster and so moves
 two sums. Centroids are means rounded down, computed from exact integer sums.
@@ -41,10 +41,12 @@ class Cells:
         """The nearest centroid of each approximation, -1 where more than one may be."""
         dims = np.arange(cells.shape[1])
         least, greatest = np.empty((2, len(centroids), len(cells)), np.int64)
+        # Distances count from the one to the centroids' middle. What all have in common drops out, and with it most of the width.
+        middle = centroids.sum(0) // len(centroids)
         for i, centroid in enumerate(centroids):
-            below, above = self.first - centroid[:, None], centroid[:, None] - self.last
-            least[i] = (np.maximum(np.maximum(below, above), 0) ** 2)[dims, cells].sum(1)
-            greatest[i] = (np.maximum(np.abs(below), np.abs(above)) ** 2)[dims, cells].sum(1)
+            at_first, at_last = ((edge - centroid[:, None]) ** 2 - (edge - middle[:, None]) ** 2 for edge in (self.first, self.last))
+            least[i] = np.minimum(at_first, at_last)[dims, cells].sum(1)
+            greatest[i] = np.maximum(at_first, at_last)[dims, cells].sum(1)
         best = greatest.argmin(0)
         rivals = (least <= greatest.min(0)).sum(0)
         return np.where(rivals == 1, best, -1)
@@ -60,7 +62,7 @@ def _exact(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.n
     return distances.argmin(0), distances.min(0)
 
 
-def cluster_vectors(vectors: DataFrame, order: Column, k: int = 8, rounds: int = 10, dims: int = 64, scale: int = 1024, bits: int = 6,
+def cluster_vectors(vectors: DataFrame, order: Column, k: int = 8, rounds: int = 10, dims: int = 64, scale: int = 1024, bits: int = 8,
                     id_col: str = "vec_id", vector_col: str = "embedding") -> tuple[DataFrame, list[list[int]]]:
     """Cluster vectors around ``k`` centroids; returns the clustered vectors and the centroids.
 

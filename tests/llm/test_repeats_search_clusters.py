@@ -90,7 +90,7 @@ def plain_clusters(vectors, order, k, rounds):
             centres[n] = [sum(column) // len(own) for column in zip(*own)] if own else centres[n]
 
 
-@pytest.mark.parametrize("bits", [2, 6])
+@pytest.mark.parametrize("bits", [2, 8])
 def test_clusters_match_plain_rounds(spark, bits):
     rng = np.random.default_rng(5)
     middles = rng.normal(size=(4, 64))

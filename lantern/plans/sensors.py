@@ -12,21 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.operators import sensors as S
-from lantern.operators.sensors import MESSAGE_SCHEMA
 from lantern.session import ensure_utc, run_folder
 from lantern.sources.tables import read_table, table_path
 from lantern.streaming import jobs as J
 from lantern.streaming import replay as R
 from lantern.streaming.sources import (
-    HOUR_SCHEMA,
-    announce_hours,
     event_source,
     feed_hours,
+    publish_hour,
     stage_hours,
     table_stream,
 )
 
 
+# Messages of an hour that one task of the replay deduplicates.
+TASK_ROWS = 200_000
+
+
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, root, "sensor_messages")
@@ -166,10 +168,10 @@ def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths
                   stop_after_epoch: int | None = None) -> J.StreamPaths:
     """Replay broker records one UTC hour of broker time per micro-batch, in time order.
 
-    The records are staged by hour and the stream is told one hour at a time;
-    each micro-batch then reads its hour with as many tasks as it needs. With
-    ``stop_after_epoch`` the run stops once that epoch is done and is then
-    started again from its checkpoint to finish the remaining hours.
+    The records are staged by hour, and an hour is published once the stream has
+    finished the one before. With ``stop_after_epoch`` the run stops once that
+    epoch is done and is then started again from its checkpoints to finish the
+    remaining hours.
     """
     ensure_utc(spark)
     feed = f"{paths.root}/feed"
@@ -177,16 +179,21 @@ def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths
     cut = len(hours) if stop_after_epoch is None else stop_after_epoch + 1
     if hours:
         stage_hours(messages, f"{feed}/staged")
-
-    def records(batch: DataFrame) -> DataFrame:
-        hour = batch.first()["hour"]
-        return batch.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{feed}/staged/hour={hour}")
-
+        publish_hour(spark, feed, hours[0])
+    partitions = 1 + messages.count() // (TASK_ROWS * max(1, len(hours)))
     for part in (hours[:cut], hours[cut:]):
         if part:
-            announce_hours(spark, feed, part)
-            source = event_source(spark, "parquet", path=f"{feed}/ready", max_files_per_trigger=1, schema=HOUR_SCHEMA)
-            J.drain(J.start_sensor_stream(source, paths, records=records))
+            source = event_source(spark, "parquet", path=f"{feed}/ready", options={"recursiveFileLookup": "true"})
+            queries = J.start_sensor_stream(source, paths, partitions=partitions)
+            try:
+                for hour in part:
+                    if hour != hours[0]:
+                        publish_hour(spark, feed, hour)
+                    for query in queries:
+                        query.processAllAvailable()
+            finally:
+                for query in queries:
+                    query.stop()
     return paths
 
 

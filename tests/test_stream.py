@@ -1,11 +1,13 @@
 """The hourly replay as a real stream: watermark, deduplication state, restart, exactly-once outputs."""
 
+import os
+
 from lantern.operators import sensors as S
 from lantern.plans.sensors import replay_stream
 from lantern.session import run_folder
 from lantern.streaming import jobs as J
 from lantern.streaming import replay as R
-from lantern.streaming.sources import feed_hours
+from lantern.streaming.sources import event_source, feed_hours
 from sensor_rows import at, messages, payload
 
 
@@ -69,8 +71,6 @@ def test_stream_equals_model_and_restart_loses_nothing(spark):
 
 
 def test_whole_table_stream_outputs_agree(spark, data_root):
-    import os
-
     from lantern.plans import sensors as P
 
     root = os.path.join(data_root, "sf0.001")
@@ -86,8 +86,6 @@ def test_whole_table_stream_outputs_agree(spark, data_root):
 
 
 def test_hourly_summaries_sum_to_one_batch(spark, data_root):
-    import os
-
     from lantern.plans import sensors as P
 
     root = os.path.join(data_root, "sf0.001")
@@ -110,14 +108,18 @@ def test_curated_read_back_column_order(spark):
 
 
 def test_epoch_again_after_a_crash_replaces_itself(spark):
-    """An epoch whose curated rows were written before a crash gives the same outputs when it runs again."""
+    """An epoch that was written but not committed before a crash gives the same outputs when it runs again."""
     paths = J.StreamPaths(run_folder(spark, "test_again"))
-    J.process_epoch(messages(spark, ROWS[:4]), 0, paths)
-    J.process_epoch(messages(spark, ROWS[4:]), 1, paths, outputs=("curated",))
-    J.process_epoch(messages(spark, ROWS[4:]), 1, paths)
-    curated = J.read_curated(spark, paths.curated).collect()
-    assert sorted((r.device_id, r.epoch_id) for r in curated) == [("a", 0), ("b", 0), ("f", 1)]
-    assert J.read_summary(spark, paths.summary).count() == 2
+    replay_stream(spark, messages(spark, ROWS), paths)
+    before = [sorted(map(str, f(spark, p).collect())) for f, p in ((J.read_curated, paths.curated), (J.read_quarantine, paths.quarantine))]
+    for name in ("curated", "checks"):
+        commits = f"{paths.checkpoint(name).removeprefix('file:')}/commits"
+        os.remove(f"{commits}/2")
+        os.remove(f"{commits}/.2.crc")
+    source = event_source(spark, "parquet", path=f"{paths.root}/feed/ready", options={"recursiveFileLookup": "true"})
+    J.drain(J.start_sensor_stream(source, paths))
+    assert before == [sorted(map(str, f(spark, p).collect())) for f, p in ((J.read_curated, paths.curated), (J.read_quarantine, paths.quarantine))]
+    assert J.read_summary(spark, paths.summary).count() == 3
 
 
 def test_broker_columns_suffice_and_old_clocks_are_kept(spark, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lantern.functions.variant import get, get_as, parse
 from lantern.operators.rules import Rule
 
 # The fixed seven-field JSON payload of a sensor message.
@@ -23,8 +24,10 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()),
     T.StructField("line", T.StringType()),
 ])
+# Times are read as text first, as only some of the formats that Spark reads are allowed.
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+_PARSE_SCHEMA = T.StructType([T.StructField(f.name, T.StringType() if f.name == "ts" else f.dataType) for f in PAYLOAD_SCHEMA.fields]
+                             + [T.StructField(_CORRUPT, T.StringType())])
 
 # Broker record layout (as a Kafka source delivers it).
 MESSAGE_SCHEMA = T.StructType([
@@ -50,48 +53,61 @@ DECODED_COLUMNS = ["partition", "offset", "is_corrupt"] + EVENT_COLUMNS
 _PASSED = ("partition", "offset", "epoch_id")
 
 
+# The payload's fields with values of their types, no other fields and no escapes; commas are left to the parser.
+_ORDINARY = (r'^\s*+\{(?:[\s,]*+"(?:(?:device_id|ts|status|site|line)"\s*+:\s*+(?:"[^"\\]*+"|null)'
+             r'|(?:temperature_c|vibration_g)"\s*+:\s*+(?:-?\d[\d.eE+-]*+|null|"NaN")))*+\s*+\}\s*+$')
 # A date and a time of day, with or without a zone.
+_ZONE = r"[+-]\d{2}(:?\d{2})?$"
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
+def _sound(raw_json: Column) -> Column:
+    """Whether a message is one JSON object whose fields have their types, the time's format aside."""
+    # With a marker after it in an array, a second value, a comment or other text behind the object shows.
+    message = parse(F.concat(F.lit("["), raw_json, F.lit('\n,"end"]')))
+    sound = (get_as(message, "$[1]", "string") == "end") & get(message, "$[2]").isNull() & F.schema_of_variant(get(message, "$[0]")).startswith("OBJECT")
+    for field in PAYLOAD_SCHEMA.fields:
+        value = get(message, f"$[0].{field.name}")
+        kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+        if field.dataType == T.DoubleType():
+            sound &= kind.rlike("^(VOID|[A-Z]*INT|DECIMAL.*|FLOAT|DOUBLE)$") | ((kind == "STRING") & (get_as(value, "$", "string") == "NaN"))
+        else:
+            sound &= kind.isin("VOID", "STRING")
+    return F.coalesce(sound, F.lit(False))
+
+
 def decode_events(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Decode each message's JSON payload into typed fields, keeping ``raw_json`` and ``ingest_ts``.
 
     A message is corrupt when its value is NULL, empty or blank, or (when
     ``strict``) when it is not one JSON object, contains a comment, or holds a
-    field unreadable as its type. Zone-less times read as UTC, offsets are
-    converted and the text ``"NaN"`` reads as NaN. A corrupt message has every
-    payload field NULL. ``ts`` is renamed ``event_ts``.
+    field of another type: texts are JSON strings, times ISO-8601 strings,
+    readings numbers or the text ``"NaN"``. Zone-less times read as UTC and
+    offsets are converted. A corrupt message has every payload field NULL.
+    ``ts`` is renamed ``event_ts``.
     """
     raw_json = F.col("value").cast("string")
-    parsed = F.from_json(
-        raw_json,
-        _PARSE_SCHEMA,
-        {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "timeZone": "UTC",
-         "allowComments": "false", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"},
-    )
-    # Inside an array, text after the object, a second object or a trailing comment shows.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), raw_json, F.lit("\n]"))) == 1, F.lit(False))
-    stamp = F.get_json_object(raw_json, "$.ts")
+    parsed = F.from_json(raw_json, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # The parse sits in a one-row generator, so filters on decoded fields are not pushed beneath it
-    # and no message is parsed twice.
+    # and no message is parsed twice. Only messages of unusual form are looked at more closely.
     staged = raw.select(F.inline(F.array(F.struct(
         *[F.col(c) for c in _PASSED if c in raw.columns],
         raw_json.alias("raw_json"),
         F.col("timestamp").alias("ingest_ts"),
         parsed.alias("_p"),
-        (alone & (stamp.isNull() | stamp.rlike(_ISO_TIME))).alias("_sound"),
+        F.when(raw_json.rlike(_ORDINARY), True).otherwise(_sound(raw_json)).alias("_sound"),
     ))))
+    text = F.col("_p.ts")
+    stamp = F.when(text.rlike(_ISO_TIME), F.when(text.endswith("Z") | text.rlike(_ZONE), text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp"))
+    staged = staged.withColumn("_ts", stamp)
     blank = F.col("raw_json").isNull() | F.col("raw_json").rlike(r"^\s*$")
-    corrupt = blank | F.col(f"_p.{_CORRUPT}").isNotNull() | ~F.col("_sound") if strict else blank
-    fields = [
-        F.when(~F.col("is_corrupt"), F.col(f"_p.{f.name}")).alias("event_ts" if f.name == "ts" else f.name)
-        for f in PAYLOAD_SCHEMA.fields
-    ]
+    unreadable = F.col(f"_p.{_CORRUPT}").isNotNull() | (text.isNotNull() & F.col("_ts").isNull())
+    fields = [F.when(~F.col("is_corrupt"), F.col("_ts" if f.name == "ts" else f"_p.{f.name}")).alias("event_ts" if f.name == "ts" else f.name)
+              for f in PAYLOAD_SCHEMA.fields]
     keys = [c for c in ("partition", "offset") if c in raw.columns]
     extra = [c for c in ("epoch_id",) if c in raw.columns]
-    return staged.withColumn("is_corrupt", corrupt).select(*keys, "is_corrupt", *fields, "raw_json", "ingest_ts",
-                                                           *extra)
+    return staged.withColumn("is_corrupt", unreadable | ~F.col("_sound") if strict else blank).select(
+        *keys, "is_corrupt", *fields, "raw_json", "ingest_ts", *extra)
 
 
 def sensor_rules() -> list[Rule]:

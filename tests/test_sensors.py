@@ -110,3 +110,16 @@ def test_messages_that_are_not_one_sound_object_are_corrupt(spark):
     bad = [good + " tail", good + good, good.replace('"', "'"), good + " // c", '{"device_id": "a", "ts": "12:30:00"}', '{"ts": "2026"}', '{"ts": 5}']
     rows = S.decode_events(messages(spark, [(text, at(13, 0, i)) for i, text in enumerate([good, *bad])])).orderBy("ingest_ts").collect()
     assert [r.is_corrupt for r in rows] == [False] + [True] * len(bad)
+
+
+def test_fields_of_another_type_are_corrupt(spark):
+    fine = ['{"device_id": null, "temperature_c": 3, "vibration_g": "NaN"}', "{}", '{"temperature_c": 1e2, "more": {"site": [1]}}']
+    bad = ['{"device_id": 5}', '{"device_id": {"a": 1}}', '{"status": true}', '{"site": ["x"]}', '{"temperature_c": "Infinity"}',
+           '{"vibration_g": "-INF"}', '{"temperature_c": "1.5"}', '{"temperature_c": false}', '{"temperature_c": [1]}', '{"vibration_g": {"a": 1}}',
+           "{},{}", "{}],[{}", '{}, "end"', "[{}]", "5", '{"device\\u005fid": 5}', '{"x": NaN}',
+           '{"temperature_c": NaN}', '{"temperature_c": -Infinity}']
+    rows = S.decode_events(messages(spark, [(text, at(13, 0, i)) for i, text in enumerate(fine + bad)])).orderBy("offset").collect()
+    assert [r.is_corrupt for r in rows] == [False] * len(fine) + [True] * len(bad)
+    assert [r.temperature_c for r in rows[:3]] == [3.0, None, 100.0]
+    loose = S.decode_events(messages(spark, [('{"device_id": 5, "site": "s"}', at(13)), ("PING", at(13))]), strict=False).orderBy("offset").collect()
+    assert [(r.is_corrupt, r.device_id, r.site) for r in loose] == [(False, "5", "s"), (False, None, None)]

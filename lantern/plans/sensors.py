@@ -228,10 +228,10 @@ def curated_counts_by_date(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def latest_quarantine_files(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Rows from the most recently written quarantine files after the stream job."""
+def latest_quarantine_files(spark: SparkSession, root: str, n_files: int = 10) -> DataFrame:
+    """Rows of the most recently written quarantine files after the stream job."""
     paths = _whole_table_stream(spark, root, ("quarantine",))
-    return J.latest_by_file(J.read_quarantine(spark, paths.quarantine), n)
+    return J.read_latest_quarantine(spark, paths.quarantine, n_files)
 
 
 def _replay_decoded(spark: SparkSession, root: str) -> DataFrame:

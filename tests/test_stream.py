@@ -132,3 +132,17 @@ def test_broker_columns_suffice_and_old_clocks_are_kept(spark, tmp_path):
     assert J.read_curated(spark, paths.curated).count() == 21
     replayed = replay_stream(spark, messages(spark, rows).repartition(5), J.StreamPaths(run_folder(spark, "test_files")))
     assert J.read_curated(spark, replayed.curated).count() == 21
+
+
+def test_only_the_newest_quarantine_files_are_read(spark, tmp_path):
+    store = f"{tmp_path}/quarantine"
+    assert J.read_latest_quarantine(spark, store).count() == 0
+    for epoch in range(3):
+        rows = S.quarantine_rows(S.decode_events(messages(spark, [("PING", at(13, epoch))]).coalesce(1))).where("reason = 'corrupt_json'")
+        rows.write.partitionBy("reason", "date").parquet(f"{store}/epoch_id={epoch}")
+        for folder, _, names in os.walk(f"{store}/epoch_id={epoch}"):
+            for name in names:
+                os.utime(f"{folder}/{name}", (1e9 - epoch, 1e9 - epoch))
+    newest = J.read_latest_quarantine(spark, store, n_files=2)
+    assert {r.ingest_ts for r in newest.collect()} == {at(13, 0), at(13, 1)} and newest.where("reason = 'corrupt_json'").count() == 2
+    assert len(newest.inputFiles()) == 2

@@ -153,11 +153,12 @@ def _append_member(body: Column, member: Column) -> Column:
     return F.concat(head, F.when(trimmed.rlike(r"^\s*\{\s*\}$"), F.lit("")).otherwise(F.lit(", ")), member, F.lit("}"))
 
 
-def _up_to_meta(depth: int = 12) -> str:
+def _up_to_meta(depth: int = 3) -> str:
     """Pattern for a document's text up to the value of its own ``meta``, if that is an object or null.
 
-    Members before it are skipped whole, values nested up to ``depth`` deep, so
-    a ``meta`` inside another field or a text is never taken for it.
+    Members before it are skipped whole, so a ``meta`` inside another field or a
+    text is never taken for it. It covers values nested up to ``depth`` deep;
+    :func:`_deep_lead` reads the few documents with deeper ones.
     """
     text = r'"(?:[^"\\]|\\.)*+"'
     nested = r"[{\[]\s*[}\]]"
@@ -167,6 +168,24 @@ def _up_to_meta(depth: int = 12) -> str:
     return rf'^\s*\{{(?:\s*+(?!"meta"\s*:){text}\s*:\s*{value}\s*,)*+\s*"meta"\s*:\s*(?=\{{|null)'
 
 
+def _deep_lead(body: Column) -> Column:
+    """The text up to the value of a document's own ``meta``, whatever stands before it; empty if that is no object or null."""
+    tokens = F.regexp_extract_all(body, F.lit(r'"(?:[^"\\]|\\.)*+"|[{}\[\]]|[^"{}\[\]]++'), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("done"), F.lit(False).alias("named"), F.lit(0).alias("lead"))
+    colon = lambda token: F.length(F.regexp_extract(token, r"^\s*:\s*", 0))
+
+    def step(at: Column, token: Column) -> Column:
+        depth = at["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        found = at["named"] & (colon(token) > 0)
+        return F.struct(depth.alias("depth"), (at["done"] + F.length(token)).alias("done"),
+                        ((at["depth"] == 1) & (token == '"meta"')).alias("named"),
+                        F.when(found, at["done"] + colon(token)).otherwise(at["lead"]).alias("lead"))
+
+    lead = F.aggregate(tokens, start, step, lambda at: at["lead"])
+    rest = F.substring(body, lead + 1, F.lit(4))
+    return F.when(rest.startswith("{") | (rest == "null"), F.substring(body, F.lit(1), lead)).otherwise("")
+
+
 def _add_to_meta(body: Column, lead: Column, member: Column) -> Column:
     """Insert ``member`` into the ``meta`` object that follows ``lead``; a null becomes an object, other values stay."""
     rest = F.substring(body, F.length(lead) + 1, F.length(body))
@@ -227,7 +246,8 @@ def backfill(docs: DataFrame, start=None, end=None, buckets: bool = True, trip_i
         (F.col("qualifies") & F.col("id_missing") & F.lit(trip_ids)).alias("id_filled"),
         hour_start(F.col("_p")).alias("_tb_new"),
         trip_key(F.col("_p"), F.col("_pz"), F.col("_dz"), F.col("_fare")).alias("_id_new"),
-    ).withColumn("_lead", F.when(F.col("tb_filled") & F.col("_meta").isNotNull(), F.regexp_extract("body", _up_to_meta(), 0)))
+    ).withColumn("_lead", F.when(F.col("tb_filled") & F.col("_meta").isNotNull(), F.regexp_extract("body", _up_to_meta(), 0))) \
+        .withColumn("_lead", F.when(F.col("_lead") == "", _deep_lead(F.col("body"))).otherwise(F.col("_lead")))
     tb_member = F.concat(F.lit('"time_bucket": '), _date_json(F.col("_tb_new")))
     body = F.col("body")
     with_tb = (
@@ -410,22 +430,15 @@ def type_breakdown(docs: DataFrame, year: int, month: int, start, end) -> DataFr
 
 
 def field_presence(docs: DataFrame, paths: list[str]) -> DataFrame:
-    """Documents having each dotted path (explicit null counts), then documents per top-level key."""
-    present = docs.select(*[field(f"$.{p}").isNotNull().alias(p) for p in paths])
-    path_counts = present.agg(*[F.count_if(F.col(f"`{p}`")).alias(p) for p in paths])
-    rows = path_counts.select(
-        F.inline(F.array(*[
-            F.struct(F.lit("path").alias("kind"), F.lit(p).alias("path"), F.col(f"`{p}`").alias("n_present"))
-            for p in paths
-        ]))
-    )
-    keys = (
-        docs.select(F.explode(F.array_distinct(F.json_object_keys("body"))).alias("path"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("n_present"))
-        .select(F.lit("top_level").alias("kind"), "path", "n_present")
-    )
-    return rows.unionByName(keys)
+    """Documents having each dotted path (explicit null counts), then documents per top-level key, from one parse."""
+    entry = lambda kind, path: F.struct(F.lit(kind).alias("kind"), path.alias("path"))
+    held = F.array_compact(F.array(*[F.when(field(f"$.{p}").isNotNull(), entry("path", F.lit(p))) for p in paths]))
+    keys = F.map_keys(V.get_as(F.col("v"), "$", "map<string, variant>"))
+    top = F.coalesce(F.transform(keys, lambda key: entry("top_level", key)), F.array().cast("array<struct<kind: string, path: string>>"))
+    found = docs.select(F.inline(F.concat(held, top))).groupBy("kind", "path").agg(F.count(F.lit(1)).alias("n"))
+    # A path that no document has still gets its row.
+    asked = docs.sparkSession.createDataFrame([("path", p, 0) for p in paths], "kind string, path string, n bigint")
+    return found.union(asked).groupBy("kind", "path").agg(F.sum("n").alias("n_present"))
 
 
 def local_month_count(docs: DataFrame, tz: str = "America/New_York") -> DataFrame:

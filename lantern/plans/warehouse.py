@@ -301,11 +301,15 @@ def monthly_delivery_load(spark: SparkSession, root: str, year: str = YEAR, land
 
 
 def trip_table_declare(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Land every partition, declare the typed partitioned table over it, register and list partitions."""
+    """Land every partition, declare the typed partitioned table over it, register and list partitions.
+
+    A ``table`` that is already declared keeps its folder: the trips are landed
+    there, each partition replacing its earlier copy.
+    """
     folder = run_folder(spark, "trip_table")
-    dst = f"{folder}/trips"
-    landing.land_all(read_trips(spark, root), dst)
     name = table or f"taxi_trips_{folder.rsplit('-', 1)[-1]}"
+    dst = catalog.table_folder(spark, name) or f"{folder}/trips"
+    landing.land_all(read_trips(spark, root), dst)
     catalog.external_table(spark, name, dst, RAW_TRIP_SCHEMA, ["year", "month"])
     return catalog.recover_partitions(spark, name, ["year", "month"])
 

@@ -33,12 +33,22 @@ def external_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     )
 
 
+def table_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder that a declared table reads, None for a table that doesn't exist."""
+    if not _NAME.match(name):
+        raise ValueError(f"not a plain table name: {name!r}")
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def recover_partitions(spark: SparkSession, table: str, partition_cols: list[str]) -> DataFrame:
     """Register the partition folders of ``table`` and list them, one row per partition.
 
     Rows of a declared table are invisible until its partitions are registered.
     """
     spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
     listed = spark.sql(f"SHOW PARTITIONS {table}")
     pairs = F.split(F.col("partition"), "/")
     return listed.select(

@@ -13,23 +13,28 @@ from lantern.sources.tables import RAW_TRIP_SCHEMA
 ALL_MONTHS = [f"{m:02d}" for m in range(1, 13)]
 
 
+# Quotes inside quoted fields are doubled, as spreadsheets and databases write them.
+CSV_FORM = {"header": True, "escape": '"'}
+CSV_WRITE = CSV_FORM | {
+    # Values stay as they are: the writer trims blanks unless told not to.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def csv_ingest(spark: SparkSession, src: str, dst: str, schema: T.StructType) -> DataFrame:
     """Land a CSV dataset with a header at ``dst``, replacing any earlier copy, and read it back.
 
-    Empty fields read as NULL; values are typed by ``schema`` on read. Quoted
-    fields may hold line breaks, so each file is read by one task.
+    Empty fields read as NULL and ``""`` as the empty text; values are typed by
+    ``schema`` on read. A line with an odd number of quotes shows that a field
+    holds a line break; only then is each file read whole by one task.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).schema(schema)
-    landed = reader.csv(src)
-    # Keep values byte for byte: the CSV writer trims spaces unless told not to.
-    (
-        landed.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(dst)
-    )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(src).where(quotes % 2 == 1).isEmpty()
+    # Any other text than the empty one for NULL keeps empty fields and empty texts apart.
+    reader = spark.read.options(**CSV_FORM, multiLine=broken, nullValue="\0").schema(schema)
+    reader.csv(src).write.mode("overwrite").options(**CSV_WRITE).csv(dst)
     return reader.csv(dst)
 
 

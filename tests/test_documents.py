@@ -102,6 +102,18 @@ def test_backfill_finds_only_the_documents_own_meta(spark):
     assert [r.body for r in D.backfill(D.parse_documents(once)).orderBy("doc_id").collect()] == found
 
 
+def test_backfill_reaches_meta_behind_fields_of_any_depth(spark):
+    deep = '{"a": [' * 50 + '"} \\" \\"meta\\": {", {"meta": {}}' + "]}" * 50
+    pickup = '"pickup": {"time": {"$date": "2019-01-01T12:34:56Z"}}'
+    cases = {'{"year": 1}': ', "year": 1}', "{}": "}", "null": "}", '"text"': None, "[1]": None}
+    bodies = [f'{{{pickup}, "note": "meta", "x": {deep}, "meta" : {meta}, "y": 1}}' for meta in cases]
+    docs = D.parse_documents(spark.createDataFrame(list(enumerate(bodies)), "doc_id bigint, body string"))
+    found = D.backfill_time_bucket(docs, None, None).orderBy("doc_id").collect()
+    bucket = '{"time_bucket": {"$date": "2019-01-01T12:00:00.000Z"}'
+    for row, body, (meta, rest) in zip(found, bodies, cases.items()):
+        assert row.body == (body if rest is None else body.replace(f'"meta" : {meta}', f'"meta" : {bucket}{rest}'))
+
+
 def test_backfill_rerun_changes_nothing(spark, data_root):
     d = P.read_documents(spark, os.path.join(data_root, "sf0.001"))
     start, end = D.extent_window(d)

@@ -2,12 +2,15 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lantern.plans import warehouse
 from lantern.session import run_folder
 from lantern.sources import landing
 from lantern.sources.tables import read_trips
+from lantern.streaming.sources import broker_options
+from pyspark.sql import types as T
 
 
 def test_landing_replaces_only_supplied_months(spark, data_root):
@@ -142,3 +145,43 @@ def test_jobs_write_to_named_targets_again(spark, data_root, tmp_path):
     again = warehouse.monthly_delivery_load(spark, root, landed=str(tmp_path / "trips"), target=target)
     assert again.where("inserted_keys > 0").count() == 0
     assert rows(spark.read.parquet(target)) == rows(warehouse.summary_upsert(spark, root, target=target).select(spark.read.parquet(target).columns))
+
+
+def test_csv_values_come_back_as_they_were(spark, tmp_path):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    text = 'a,b,c\n"say ""hi""","a,""b"",c",next\n"",, x \n"back\\",\\,"\\"""\n'
+    want = {('say "hi"', 'a,"b",c', "next"), ("", None, " x "), ("back\\", "\\", '\\"')}
+    for name, more, extra in (("plain", "", set()), ("broken", '"1\n""2",,\n', {('1\n"2', None, None)})):
+        (tmp_path / f"{name}.csv").write_text(text + more)
+        landed = landing.csv_ingest(spark, f"file://{tmp_path}/{name}.csv", f"file://{tmp_path}/{name}", schema)
+        assert {tuple(r) for r in landed.collect()} == want | extra
+
+
+def test_declared_table_shows_trips_landed_later(spark, data_root, tmp_path):
+    trips = read_trips(spark, os.path.join(data_root, "sf0.001")).limit(50)
+    table = f"trips_{os.path.basename(tmp_path)}".replace("-", "_")
+    for n in (1, 2):
+        root = f"file://{tmp_path}/{n}"
+        for _ in range(n):
+            trips.write.mode("append").parquet(f"{root}/taxi_trips.parquet")
+        warehouse.trip_table_declare(spark, root, table)
+        assert spark.table(table).count() == n * 50
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_preview_shows_rows_of_its_partition(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    shown = warehouse.partition_preview(spark, root, "2019", "03", n=7)
+    held = warehouse.normalized_trips(spark, root).where("year = '2019' and month = '03'")
+    times = [F.date_format(c, "yyyy-MM-dd HH:mm:ss") for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")]
+    assert shown.count() == 7 and shown.exceptAll(held.select(*times)).count() == 0
+
+
+def test_broker_source_options():
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    assert broker_options(servers) == {"subscribe": "sensor_events", "startingOffsets": "latest", "maxOffsetsPerTrigger": "5000"} | servers
+    chosen = broker_options(servers | {"subscribePattern": "sensor_.*", "maxOffsetsPerTrigger": 100})
+    assert "subscribe" not in chosen and chosen["maxOffsetsPerTrigger"] == "100"
+    for wrong in (None, servers | {"subscribe": "a", "assign": "{}"}):
+        with pytest.raises(ValueError):
+            broker_options(wrong)

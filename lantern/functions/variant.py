@@ -74,6 +74,11 @@ def type_name(x: Column) -> Column:
     )
 
 
+def number(x: Column) -> Column:
+    """A JSON number as a double; NULL for every other value, number texts included."""
+    return F.when(F.schema_of_variant(x).rlike("^([A-Z]*INT|DECIMAL.*|FLOAT|DOUBLE)$"), F.try_variant_get(x, "$", "double"))
+
+
 def as_tag_number(x: Column) -> Column:
     """An integer, or a string of decimal digits, as an int; anything else NULL."""
     schema = F.schema_of_variant(x)

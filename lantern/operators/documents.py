@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lantern.functions import variant as V
 from lantern.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -546,3 +547,29 @@ def backfill_nested(docs: DataFrame, start=None, end=None) -> DataFrame:
         ).alias("meta"),
         F.coalesce(F.col("trip_id"), F.when(qualifies, key)).alias("trip_id"),
     )
+
+
+TRIP_TABLE_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in [
+    ("doc_id", T.StringType()), ("pickup_time", T.TimestampType()), ("dropoff_time", T.TimestampType()), ("PULocationID", T.IntegerType()),
+    ("DOLocationID", T.IntegerType()), ("passenger_count", T.IntegerType()), ("fare_amount", T.DoubleType()), ("lon", T.DoubleType()),
+    ("lat", T.DoubleType()), ("time_bucket", T.TimestampType()), ("trip_id", T.StringType()), ("year", T.StringType()), ("month", T.StringType())]])
+
+
+def trip_rows(backfilled: DataFrame) -> DataFrame:
+    """One typed row per document of ``backfill`` output; fields that don't fit their column are NULL.
+
+    ``year`` and ``month`` are the document's tag as text with a two-digit month.
+    """
+    def whole(path: str) -> Column:
+        value = V.number(field(path))
+        return F.when((value == F.floor(value)) & value.between(-(1 << 31), (1 << 31) - 1), value.cast("int"))
+
+    lon, lat = (V.number(field(f"$.pickup.loc.coordinates[{i}]")) for i in (0, 1))
+    year, month = tag()
+    return backfilled.select(
+        F.col("doc_id").cast("string").alias("doc_id"), time_to_utc(field("$.pickup.time")).alias("pickup_time"),
+        time_to_utc(field("$.dropoff.time")).alias("dropoff_time"), whole("$.pickup.location_id").alias("PULocationID"),
+        whole("$.dropoff.location_id").alias("DOLocationID"), whole("$.passenger_count").alias("passenger_count"),
+        V.number(field("$.fare_amount")).alias("fare_amount"), F.when(lat.isNotNull(), lon).alias("lon"), F.when(lon.isNotNull(), lat).alias("lat"),
+        "time_bucket", "trip_id", F.when(month.isNotNull(), year.cast("string")).alias("year"),
+        F.when(year.isNotNull(), F.lpad(month.cast("string"), 2, "0")).alias("month"))

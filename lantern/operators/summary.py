@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lantern.operators.rules import combine_metrics
+from lantern.operators.rules import Rule, combine_metrics
 from lantern.operators.trips import decode_sentinel
 from lantern.sources.tables import SUMMARY_KEYS
 
@@ -21,19 +21,30 @@ DOMAIN_COUNTS = [
 ]
 
 
+def domain_rules() -> list[Rule]:
+    """The six domain rules of summary rows; a NULL value passes every rule but ``pax_null``."""
+    month, avg, pax = (F.col(c) for c in ("month", "avg_total_amount", "passenger_count"))
+    broken = [(month < 1) | (month > 12), F.col("n_trips") < 0, (avg < 0) | (avg > 1000), pax.isNull(), pax % 1 != 0, pax < -1]
+    return [Rule(name, "validity", violation) for name, violation in zip(DOMAIN_COUNTS, broken)]
+
+
 def check_summary_domain(summary: DataFrame) -> DataFrame:
-    """Six domain-rule counts in one row; a NULL value passes every rule but ``pax_null``."""
-    month = F.col("month")
-    avg = F.col("avg_total_amount")
-    pax = F.col("passenger_count")
-    return summary.agg(
-        F.count_if((month < 1) | (month > 12)).alias("month_out_of_range"),
-        F.count_if(F.col("n_trips") < 0).alias("negative_trips"),
-        F.count_if((avg < 0) | (avg > 1000)).alias("avg_out_of_range"),
-        F.count_if(pax.isNull()).alias("pax_null"),
-        F.count_if(pax % 1 != 0).alias("pax_fractional"),
-        F.count_if(pax < -1).alias("pax_below_minus_one"),
-    )
+    """Six domain-rule counts in one row."""
+    return summary.agg(*[F.count_if(rule.violation).alias(rule.name) for rule in domain_rules()])
+
+
+def repair(summary: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
+    """Every distinct summary row with its number of ``copies`` and the ``reasons`` to set it aside, if any.
+
+    Reasons are the domain rules that the row breaks, or ``conflicting_values``
+    where sound rows serve a key with different values: nothing tells which of
+    them is right. Rows without a reason make up the repaired summary.
+    """
+    reasons = F.array_compact(F.array(*[F.when(rule.violation, F.lit(rule.name)) for rule in domain_rules()]))
+    rows = summary.groupBy(*summary.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reasons", reasons)
+    sound = F.size("reasons") == 0
+    served = F.count_if(sound).over(Window.partitionBy(*keys))
+    return rows.withColumn("reasons", F.when(sound & (served > 1), F.array(F.lit("conflicting_values"))).otherwise(F.col("reasons")))
 
 
 def check_duplicate_keys(df: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:

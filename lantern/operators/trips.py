@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lantern.functions.time import epoch_to_timestamp
@@ -192,3 +192,33 @@ def route_travel_times(normalized: DataFrame, accuracy: int = 1000) -> DataFrame
     times = ridden.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.percentile_approx(seconds, [0.5, 0.95], accuracy).alias("at"))
     return times.select("PULocationID", "DOLocationID", "trips", F.col("at")[0].alias("median_s"), F.col("at")[1].alias("p95_s"))
+
+
+def trips_under_way(normalized: DataFrame) -> DataFrame:
+    """Per UTC hour with a trip under way: trips started, the most trips at one moment, and the first such moment.
+
+    A trip counts from its pickup up to, but not including, its dropoff; trips
+    without both times in order are left out. Trips are first summed up per
+    second, so the windows run over at most 3,600 rows an hour and, for what one
+    hour hands to the next, over one row an hour of the time span.
+    """
+    ridden = normalized.where(F.col(DROPOFF) > F.col(PICKUP))
+    ends = F.array(F.struct(F.col(PICKUP).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+                   F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")))
+    moments = ridden.select(F.inline(ends)).groupBy("at").agg(F.sum("change").alias("change"), F.sum("started").alias("started")) \
+        .withColumn("hour", F.date_trunc("hour", "at"))
+
+    order = Window.orderBy("hour")
+    hour = F.expr("interval 1 hour")
+    sums = moments.groupBy("hour").agg(F.sum("change").alias("change")).select(
+        F.col("hour").alias("first"), F.coalesce(F.lead("hour").over(order) - hour, "hour").alias("last"),
+        F.sum("change").over(order).alias("after"), "change")
+    # What earlier hours leave on the road stands at the start of each hour, hours without any pickup or dropoff included.
+    carried = sums.select("first", "after", "change", F.explode(F.sequence("first", "last", hour)).alias("hour")).select(
+        "hour", F.col("hour").alias("at"), F.when(F.col("hour") == F.col("first"), F.col("after") - F.col("change")).otherwise(F.col("after")).alias("change"),
+        F.lit(0).alias("started"))
+    steps = moments.select("hour", "at", "change", "started").union(carried).groupBy("hour", "at").agg(
+        F.sum("change").alias("change"), F.sum("started").alias("started"))
+    under_way = steps.withColumn("n", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    return under_way.groupBy("hour").agg(F.sum("started").alias("started"), F.max("n").alias("peak_trips"),
+                                         F.min_by("at", F.struct(-F.col("n"), "at")).alias("peak_at")).where("peak_trips > 0")

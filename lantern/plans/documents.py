@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lantern.operators import documents as D
 from lantern.operators.trips import partition_filter
 from lantern.session import ensure_utc, run_folder
+from lantern.sources import catalog
 from lantern.sources.layout import clustered_write, files_for
 from lantern.sources.store import document_sink, path_exists
 from lantern.sources.tables import read_table, read_trips, table_path
@@ -277,3 +278,19 @@ def sync_trips(spark: SparkSession, trips: DataFrame, store: str) -> DataFrame:
     added = spark.read.parquet(f"{folder}/added")
     document_sink(added.select("document.*"), store)
     return added.select("trip_id", "n_trips")
+
+
+def document_trip_table(spark: SparkSession, root: str, table: str | None = None, folder: str | None = None) -> DataFrame:
+    """Turn the trip documents into a typed table partitioned by year and month, and read it back.
+
+    Each run writes a folder of its own below ``folder`` and then declares
+    ``table`` anew over it, so the table shows the new rows only and none twice,
+    and a query that still reads the earlier files is not disturbed.
+    """
+    run = run_folder(spark, "document_trip_table")
+    name, target = table or f"trip_documents_{run.rsplit('-', 1)[-1]}", f"{folder or run}/{run.rsplit('/', 1)[-1]}"
+    rows = D.trip_rows(D.backfill(read_documents(spark, root)))
+    rows.write.partitionBy("year", "month").parquet(target)
+    catalog.external_table(spark, name, target, D.TRIP_TABLE_SCHEMA, ["year", "month"], replace=True)
+    catalog.recover_partitions(spark, name, ["year", "month"])
+    return spark.table(name)

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lantern.operators import rules, summary, trips
 from lantern.session import ensure_utc, run_folder
@@ -330,3 +331,28 @@ def trip_clustered_layout(spark: SparkSession, root: str, year: str = YEAR, n_fi
     n = n_files or layout.files_for(spark, table_path(root, "taxi_trips"))
     layout.clustered_write(norm, dst, ["PULocationID", trips.PICKUP], n)
     return spark.read.schema(norm.schema).parquet(dst)
+
+
+def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Peak number of trips under way in every UTC hour."""
+    return trips.trips_under_way(normalized_trips(spark, root))
+
+
+def served_summary_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Repair the served summary, keep what is set aside with its reasons, and return the repaired summary.
+
+    Writes ``summary`` and ``set_aside`` below ``target``, a folder of this run by
+    default; the run fails if the repaired summary doesn't pass the target gate.
+    """
+    folder = target or run_folder(spark, "summary_repair")
+    summary.repair(read_summary(spark, root)).write.parquet(f"{folder}/judged")
+    judged = spark.read.parquet(f"{folder}/judged")
+    columns = [f.name for f in SUMMARY_SCHEMA.fields]
+    copies = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    judged.where("size(reasons) > 0").select(*columns, "reasons", copies).write.parquet(f"{folder}/set_aside")
+    judged.where("size(reasons) = 0").select(*columns).write.parquet(f"{folder}/summary")
+    repaired = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{folder}/summary")
+    verdict = _evaluate_gate(spark, lambda: summary.summary_violations(repaired), 0)
+    if not verdict["passed"]:
+        raise GateFailed(f"target gate failed on the repaired summary: {verdict}")
+    return repaired

@@ -207,3 +207,22 @@ SELECT '2019' AS year, lpad(CAST(u.month AS VARCHAR), 2, '0') AS month, CAST(SUM
 FROM u LEFT JOIN k ON u.year = k.year AND u.month = k.month AND u.passenger_count = k.passenger_count
 GROUP BY u.month
 """
+
+# Between two moments at which trips start or end, the number on the road stays the same.
+TRIPS_UNDER_WAY_SQL = f"""
+WITH n AS (SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM ({NORMALIZED_TRIPS_SQL}) WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+m AS (SELECT t, SUM(c) AS c FROM (SELECT p AS t, 1 AS c FROM n UNION ALL SELECT d, -1 FROM n) GROUP BY t),
+r AS (SELECT t, SUM(c) OVER (ORDER BY t) AS k, LEAD(t) OVER (ORDER BY t) AS u FROM m),
+h AS (SELECT k, t, UNNEST(generate_series(date_trunc('hour', t), u - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS hour FROM r WHERE k > 0),
+s AS (SELECT date_trunc('hour', p) AS hour, COUNT(*) AS started FROM n GROUP BY 1)
+SELECT h.hour, CAST(COALESCE(ANY_VALUE(s.started), 0) AS BIGINT) AS started, CAST(MAX(k) AS BIGINT) AS peak_trips,
+       ARG_MIN(GREATEST(t, h.hour), (-k, t)) AS peak_at
+FROM h LEFT JOIN s ON s.hour = h.hour GROUP BY h.hour
+"""
+
+SERVED_SUMMARY_REPAIR_SQL = """
+WITH sound AS (SELECT DISTINCT * FROM served_summary
+               WHERE COALESCE(month BETWEEN 1 AND 12, TRUE) AND COALESCE(n_trips >= 0, TRUE) AND COALESCE(avg_total_amount BETWEEN 0 AND 1000, TRUE)
+                 AND passenger_count IS NOT NULL AND passenger_count % 1 = 0 AND passenger_count >= -1)
+SELECT * FROM sound QUALIFY COUNT(*) OVER (PARTITION BY year, month, passenger_count) = 1
+"""

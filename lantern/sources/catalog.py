@@ -16,17 +16,22 @@ def _ddl_type(t: T.DataType) -> str:
 
 
 def external_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
-                   partition_cols: list[str]) -> None:
+                   partition_cols: list[str], replace: bool = False) -> None:
     """Declare a typed Parquet table over ``path`` partitioned by ``partition_cols``, if absent.
 
     Partition columns are declared with the schema's types (strings for the
-    trip table), so ``month=01`` stays ``'01'``. Declaring again changes nothing.
+    trip table), so ``month=01`` stays ``'01'``. Declaring again changes nothing,
+    unless ``replace`` asks for the new folder; the files of the old one stay.
     """
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
     cols = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
     location = path.replace("'", "\\'")
+    if replace and spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not declared over a folder, so it can't be moved to another one")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY ({parts}) LOCATION '{location}'"

@@ -16,6 +16,7 @@ CASES = [
         "monthly_trip_totals", "summary_serving_view", "summary_upsert", "trip_month_landing",
         "trip_table_declare", "trip_clustered_layout", "zone_hourly_demand", "gated_summary_load",
         "served_summary_reconciliation", "clean_trip_load", "monthly_delivery_load",
+        "trips_under_way", "served_summary_repair",
     ]
 ] + [
     (documents, documents_sql, name)

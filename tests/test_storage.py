@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lantern.plans import warehouse
+from lantern.plans import documents, warehouse
 from lantern.session import run_folder
 from lantern.sources import landing
 from lantern.sources.tables import read_trips
@@ -185,3 +185,32 @@ def test_broker_source_options():
     for wrong in (None, servers | {"subscribe": "a", "assign": "{}"}):
         with pytest.raises(ValueError):
             broker_options(wrong)
+
+
+def test_repaired_summary_accounts_for_every_row(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    repaired = warehouse.served_summary_repair(spark, root, f"file://{tmp_path}/repair")
+    aside = spark.read.parquet(f"file://{tmp_path}/repair/set_aside")
+    served = warehouse.read_summary(spark, root)
+    # Served rows that aren't set aside are exactly the repaired ones and their copies.
+    left = served.exceptAll(aside.select(served.columns))
+    assert left.count() == served.count() - aside.count() and left.distinct().exceptAll(repaired).count() == 0 == repaired.exceptAll(left).count()
+    assert aside.where("array_contains(reasons, 'conflicting_values')").count() > 1
+    assert warehouse.summary.repair(repaired).where("size(reasons) > 0 or copies > 1").count() == 0
+
+
+def test_document_table_shows_the_latest_documents(spark, tmp_path):
+    # Made-up documents: one whole, one with values that fit no column, one that is empty.
+    bodies = ['{"pickup": {"time": {"$date": "2019-01-05T10:11:12Z"}, "location_id": 132, "loc": {"type": "Point", "coordinates": [-73.5, 40]}},'
+              ' "dropoff": {"time": "2019-01-05 10:20:00", "location_id": 7.0}, "passenger_count": 2, "fare_amount": 7.5, "meta": {"year": 2019, "month": 1}}',
+              '{"pickup": {"location_id": "132", "loc": {"coordinates": [1, "2"]}}, "passenger_count": 1.5, "fare_amount": "7", "meta": {"year": 2019}}', "{}"]
+    table = f"documents_{os.path.basename(tmp_path)}".replace("-", "_")
+    for n in (1, 3):
+        spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies[:n])], "doc_id string, body string").write.parquet(f"{tmp_path}/{n}/trip_documents.parquet")
+        shown = documents.document_trip_table(spark, f"file://{tmp_path}/{n}", table, f"file://{tmp_path}/store")
+        assert shown.count() == n == spark.table(table).count()
+    first, *others = shown.orderBy("doc_id").collect()
+    assert first[3:9] == (132, 7, 2, 7.5, -73.5, 40.0) and first[11:] == ("2019", "01")
+    assert str(first.dropoff_time) == "2019-01-05 10:20:00" and first.trip_id == "2019-01-05T10:11:12.000Z:132:7:7.5"
+    assert all(value is None for row in others for value in row[1:])
+    spark.sql(f"DROP TABLE {table}")

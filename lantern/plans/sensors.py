@@ -181,6 +181,8 @@ def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths
         stage_hours(messages, f"{feed}/staged")
         publish_hour(spark, feed, hours[0])
     partitions = 1 + messages.count() // (TASK_ROWS * max(1, len(hours)))
+    # A restarted stream looks at its last finished hour again, so the two latest ones stay.
+    finished = dict(zip(hours[2:], hours))
     for part in (hours[:cut], hours[cut:]):
         if part:
             source = event_source(spark, "parquet", path=f"{feed}/ready", options={"recursiveFileLookup": "true"})
@@ -188,7 +190,7 @@ def replay_stream(spark: SparkSession, messages: DataFrame, paths: J.StreamPaths
             try:
                 for hour in part:
                     if hour != hours[0]:
-                        publish_hour(spark, feed, hour)
+                        publish_hour(spark, feed, hour, finished.get(hour))
                     for query in queries:
                         query.processAllAvailable()
             finally:

@@ -24,7 +24,8 @@ from lantern.llm.batches import slices, whole_text
 # to its share of documents; that error doesn't grow with the corpus.
 SLOTS = 1 << 20
 BLOCK = 1 << 10
-LEVELS, SUBSETS = 10, 12
+# At the last level a subset sees about one term of the largest possible lexicon.
+LEVELS, SUBSETS = SLOTS.bit_length() - 1, 12
 WIDTH = 4
 EMPTY = "0" * WIDTH
 _SEEDS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(SUBSETS)], np.uint64)[:, None]
@@ -70,7 +71,7 @@ def lexicon(docs: DataFrame, low: float = 0.0005, high: float = 0.02, text_col:
 def fingerprint(text: str, terms: np.ndarray) -> str:
     """Hex fingerprint of a whole text under a lexicon: WIDTH digits for the lexicon and each subset.
 
-    Equal texts have equal fingerprints. A text without lexicon terms is
+    It ends with the last level at which a subset sees a term. Equal texts have equal fingerprints. A text without lexicon terms is
     fingerprinted by all its words, one without words by zeros.
     """
     hashes = term_hashes(text)
@@ -78,7 +79,7 @@ def fingerprint(text: str, terms: np.ndarray) -> str:
     kept = hashes[(terms[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)]
     kept = kept if len(kept) else hashes
     if not len(kept):
-        return EMPTY * (1 + LEVELS * SUBSETS)
+        return EMPTY
     # Level i of a subset keeps the terms whose draw lies below 2 ** (64 - i).
     draws = kept * _SEEDS
     draws ^= draws >> np.uint64(29)
@@ -86,6 +87,8 @@ def fingerprint(text: str, terms: np.ndarray) -> str:
     out = [_digits(kept)]
     for level in range(1, LEVELS + 1):
         chosen = draws < np.uint64(1 << (64 - level))
+        if not chosen.any():
+            break
         out += [_digits(kept[row]) if some else EMPTY for row, some in zip(chosen, chosen.any(axis=1))]
     return "".join(out)
 
@@ -102,8 +105,9 @@ def likeness(a: str, b: str) -> float:
     """
     if a == b:
         return 1.0
-    step = SUBSETS * WIDTH
-    for start in range(WIDTH + (LEVELS - 1) * step, 0, -step):
+    step, size = SUBSETS * WIDTH, max(len(a), len(b))
+    a, b = a.ljust(size, "0"), b.ljust(size, "0")
+    for start in range(size - step, 0, -step):
         pairs = [(a[i:i + WIDTH], b[i:i + WIDTH]) for i in range(start, start + step, WIDTH)]
         seen = [x == y for x, y in pairs if x != EMPTY or y != EMPTY]
         if len(seen) >= SUBSETS // 2 or start == WIDTH:

@@ -27,18 +27,18 @@ _ASSIGN_HINT = re.compile(r"[:=]")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# A target name within the 100 characters before an operator, quoted or indexed or not.
-_TARGET = re.compile(r"""([A-Za-z_][\w.-]{0,99})["']?\]?[ \t]*$""")
+# A target name, quoted or indexed or not, read backwards from its operator.
+_TARGET = re.compile(r"""[ \t]*\]?["']?([\w.-]*[A-Za-z_])""")
 _OPERATOR = re.compile(r"=>|:=|(?<![=!<>+*/-])=(?!=)|:(?![:/=])")
-_OPERAND = re.compile(r"""[ \t(]*(?:[rbuf]{0,2}(["'`])((?:\\.|(?!\1)[^\\\n])++)\1|([A-Za-z_][\w.]{0,99})(?![\w(]))""")
+_OPERAND = re.compile(r"""[ \t(]*(?:[rbuf]{0,2}(["'`])((?:\\.|(?!\1)[^\\\n])++)\1|([A-Za-z_][\w.]*)(?![\w(]))""")
 _JOIN = re.compile(r"[ \t)]*[+.&][ \t]*(?=[\"'`\w])")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # Words that make a name sensitive, and pairs that do so together.
 SENSITIVE = {"password", "passwd", "pwd", "passphrase", "secret", "token", "apikey", "credential", "credentials", "bearer"}
 SENSITIVE_PAIRS = {("api", "key"), ("private", "key"), ("access", "key"), ("signing", "key"), ("encryption", "key"),
                    ("account", "key"), ("auth", "key"), ("db", "pass"), ("user", "pass"), ("connection", "string")}
-# Whole values that stand for others: templates, filler words and one repeated sign.
-_PLACEHOLDER = re.compile(r"""(?ix)\$?\{\{?[^{}]*\}\}? | \$\w+ | \$\([^()]*\) | <[^<>]*> | %\w+% | %\(\w+\)s | (.)\1*
+# Whole values that stand for others: templates and filler words.
+_PLACEHOLDER = re.compile(r"""(?ix)\$?\{\{?[^{}]*\}\}? | \$\w+ | \$\([^()]*\) | <[^<>]*> | %\w+% | %\(\w+\)s
     | (?:example|change|me|this|your|my|here|placeholder|insert|api|key|token|secret|password|x|[-_*. ])++""")
 # The start of a configuration line before its name, and its unquoted value up to a comment.
 _LINE_START = re.compile(r"""[ \t]*(?:[#;][ \t]*)?(?:(?:export|set|ENV|ARG|-)[ \t]+)?["']?""")
@@ -62,17 +62,43 @@ def name_score(name: str) -> float:
     return float(any(p in SENSITIVE for p in parts) or any(pair in SENSITIVE_PAIRS for pair in zip(parts, parts[1:])))
 
 
-def literal_score(value: str) -> float:
-    """How much a literal looks like a secret: bits per character, scaled to 0..1; 0 for short ones and placeholders."""
-    if len(value) < 8 or _PLACEHOLDER.fullmatch(value):
-        return 0.0
-    return min(1.0, -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) / 4)
+class Value:
+    """What a name was assigned: literals, and the values of the constants joined with them.
 
+    ``letters`` counts the characters of all of it; ``filler`` tells whether all parts are placeholders.
+    """
 
-def _unquoted(text: str, name_at: int, operator: re.Match) -> list[tuple[int, int]]:
+    __slots__ = ("literals", "constants", "letters", "filler")
+
+    def __init__(self, text: str, literals: list[tuple[int, int]], constants: list[Value]):
+        own = "".join(text[a:b] for a, b in literals)
+        self.literals, self.constants, self.letters = literals, constants, Counter(own)
+        for constant in constants:
+            self.letters.update(constant.letters)
+        if self.letters.total() > 1 << 50:  # constants joined with themselves double each time; their shares are enough
+            self.letters = Counter({letter: (n >> 10) + 1 for letter, n in self.letters.items()})
+        self.filler = all(c.filler for c in constants) and (not own or bool(_PLACEHOLDER.fullmatch(own)))
+
+    def score(self) -> float:
+        """How much the value looks like a secret: bits per character, scaled to 0..1; 0 for short ones and placeholders."""
+        size = self.letters.total()
+        if size < 8 or self.filler:
+            return 0.0
+        return min(1.0, -sum(n / size * math.log2(n / size) for n in self.letters.values()) / 4)
+
+    def spans(self, name: str) -> Iterator[Span]:
+        """All literals of the value that no call has returned before."""
+        left = [self]
+        while left:
+            value = left.pop()
+            yield from (Span(a, "named", b, name) for a, b in value.literals)
+            left += value.constants
+            value.literals, value.constants = [], []
+
+
+def _unquoted(text: str, line: int, name_at: int, operator: re.Match) -> list[tuple[int, int]]:
     """The unquoted value of a configuration line; code isn't one, nor are several words unless they follow ``name=``."""
-    line = text.rfind("\n", max(0, name_at - 100), name_at) + 1
-    if (not line and name_at > 100) or not _LINE_START.fullmatch(text, line, name_at):
+    if not _LINE_START.fullmatch(text, line, name_at):
         return []
     value = _REST.match(text, operator.end())
     if not value or _CODE.fullmatch(value[1]):
@@ -82,35 +108,36 @@ def _unquoted(text: str, name_at: int, operator: re.Match) -> list[tuple[int, in
 
 
 def _assigned(text: str) -> Iterator[Span]:
-    """Literals that reach sensitive names, directly, joined with ``+`` or through constants."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    scores: dict[tuple[tuple[int, int], ...], float] = {}
+    """Literals that reach sensitive names, directly, joined with ``+`` or through constants; each with the first such name."""
+    constants: dict[str, Value] = {}
+    last = 0  # the end of the operator before
     for operator in _OPERATOR.finditer(text):
-        reach = max(0, operator.start() - 104)
-        target = _TARGET.search(text, max(text.rfind("\n", reach, operator.start()) + 1, reach), operator.start())
+        line = text.rfind("\n", last, operator.start()) + 1
+        first, start, last = bool(line or not last), line or last, operator.end()
+        target = _TARGET.match(text[start:operator.start()][::-1])
         if not target:
             continue
-        literals, at = [], operator.end()
+        name, literals, joined, at = target[1][::-1], [], [], operator.end()
         while operand := _OPERAND.match(text, at):
-            literals += [operand.span(2)] if operand[1] else constants.get(operand[3], [])
+            if operand[1]:
+                literals.append(operand.span(2))
+            elif operand[3] in constants:
+                joined.append(constants[operand[3]])
             more = _JOIN.match(text, operand.end())
             if not more:
                 break
             at = more.end()
-        name = target[1]
-        if not literals and name_score(name):
-            literals = _unquoted(text, target.start(), operator)
-        if not literals:
-            continue
-        literals = list(dict.fromkeys(literals))  # a constant joined with itself would double without end
-        constants[name] = literals
-        if not name_score(name):
+        sensitive = name_score(name) > 0
+        if not literals and not joined and sensitive and first:
+            literals = _unquoted(text, line, operator.start() - target.end(), operator)
+        if not literals and not joined:
             continue
-        key = tuple(literals)
-        if key not in scores:
-            scores[key] = literal_score("".join(text[a:b] for a, b in literals))
-        if scores[key] >= 0.6:
-            yield from (Span(a, "named", b, name) for a, b in literals)
+        value = Value(text, literals, list(dict.fromkeys(joined)))
+        if name in constants:
+            constants[name].letters = None  # only the latest value can be joined again
+        constants[name] = value
+        if sensitive and value.score() >= 0.6:
+            yield from value.spans(name)
 
 
 def find_secrets(text: str) -> list[Span]:

@@ -37,3 +37,19 @@ def test_templates_and_code_are_no_secrets(line):
 def test_constants_of_many_pieces():
     pieces = [f"q{i}Zk" for i in range(100)]
     assert found("BASE = " + " + ".join(f'"{p}"' for p in pieces) + "\ndb_pass = BASE") == pieces
+
+
+def test_names_and_indentation_of_any_length():
+    name = "service_" * 40 + "password"
+    assert found(f"{name}_store = 'Zk39fj2LQp8x'") == ["Zk39fj2LQp8x"]
+    assert found(" " * 300 + "private_key: Zk39fj2LQp8x") == ["Zk39fj2LQp8x"]
+
+
+def test_long_chains_of_constants():
+    lines = [f'key_{i} = key_{i - 1} + "q{i}"' for i in range(1, 20_000)] + [f'part = part + "z{i}"' for i in range(20_000)]
+    pieces = found("\n".join(lines + ["db_pass = part", "auth_token = part", "private_key = key_19999"]))
+    assert pieces == [f"q{i}" for i in range(1, 20_000)] + [f"z{i}" for i in range(20_000)]
+
+
+def test_constants_joined_with_themselves():
+    assert found('a = "Zk39fj2L"\n' + "a = a + a\nb = a + a\na = b + a\n" * 500 + "db_pass = a") == ["Zk39fj2L"]

@@ -175,26 +175,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (part for batch in batches for at in range(batch.num_rows) for part in batch.slice(at, 1).to_pylist()):
-            exact = np.frombuffer(row["points"], "<f8").reshape(-1, row["dims"])
-            squares = (exact ** 2).sum(axis=1)
-            points = (np.concatenate([exact, np.sqrt(np.maximum(0, squares.max() - squares))[:, None]], axis=1) / np.sqrt(squares.max())).astype(np.float32)
+            if row["points"] is not None:  # a shard, followed by the queries sent to it
+                exact, entry, ids = np.frombuffer(row["points"], "<f8").reshape(-1, row["dims"]), row["entry"], row["ids"]
+                squares = (exact ** 2).sum(axis=1)
+                points = (np.concatenate([exact, np.sqrt(np.maximum(0, squares.max() - squares))[:, None]], axis=1) / np.sqrt(squares.max())).astype(np.float32)
+                graph = np.frombuffer(row["graph"], "<i4").reshape(len(points), -1)
+                continue
             wanted = np.array([q["v"] for q in row["queries"]])
             walk = np.concatenate([wanted / np.sqrt((wanted ** 2).sum(axis=1))[:, None], np.zeros((len(wanted), 1))], axis=1).astype(np.float32)
-            graph = np.frombuffer(row["graph"], "<i4").reshape(len(points), -1)
-            met, _ = beam_search(points, graph, row["entry"], walk, max(SEARCH_BEAM, 2 * k))
+            met, _ = beam_search(points, graph, entry, walk, max(SEARCH_BEAM, 2 * k))
             out = []
             for query, vector, found in zip(row["queries"], wanted, met):
                 found = found[found >= 0]
                 scores = (exact[found] * vector).sum(axis=1)
-                near = [(-s, i) for s, f in zip(scores.tolist(), found) for i in row["ids"][f] if i != query["id"]]
+                near = [(-s, i) for s, f in zip(scores.tolist(), found) for i in ids[f] if i != query["id"]]
                 out += [(query["id"], i, -s) for s, i in sorted(near)[:k]]
             columns = list(zip(*out)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "id", "score"])
 
-    # Every shard meets every block of queries of its length; each such pair is a key of its own.
-    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    spread = asked.join(index.select("dims", "shard"), "dims")
-    met = shards.join(spread, ["dims", "shard", "block"]).select("dims", "points", "graph", "entry", "ids", "queries")
+    # Query blocks travel to the shards. A shard is sent once, or to a few tasks where there are fewer shards than cores.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(blocks, -(-spark.sparkContext.defaultParallelism // max(1, index.count())))
+    sent = asked.join(index.select("dims", "shard"), "dims").withColumn("part", F.col("block") % parts)
+    held = index.drop("shards").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn("block", F.lit(-1))
+    keys = ["dims", "shard", "part"]
+    met = held.unionByName(sent, allowMissingColumns=True).repartition(tasks, *keys).sortWithinPartitions(*keys, "block")
     found = met.mapInArrow(search, "query_id bigint, id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

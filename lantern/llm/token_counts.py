@@ -72,7 +72,15 @@ def count_tokens(docs: DataFrame, path: str, cache: str | None = None, id_col: s
             yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array([version] * len(n)), pa.array(n, pa.int64())],
                                              ["digest", "tokenizer", "n_tokens"])
 
-    misses = rows.select("digest", "text").join(counts(), "digest", "left_anti").dropDuplicates(["digest"])
+    # Copies are dropped before anything is joined, so a text that many documents share is sent once per task.
+    misses = rows.select("digest", "text").dropDuplicates(["digest"]).join(counts(), "digest", "left_anti")
     misses.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    sized = rows.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sized.join(counts(), "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
+
+    stored = f"{run_folder(spark, 'token-counts')}/sizes"
+    rows.select("id", "digest", F.octet_length("text").cast("long").alias("n_bytes")).write.parquet(stored)
+    sized = spark.read.parquet(stored)
+    # Fewer than 1,000 texts can each be held by over a thousandth of all rows; their counts go to every task.
+    common = sized.groupBy("digest").count().where(F.col("count") > sized.count() / 1000).join(counts(), "digest")
+    common = F.broadcast(spark.createDataFrame(common.select("digest", "n_tokens").collect(), "digest binary, n_tokens bigint"))
+    rest = sized.join(common, "digest", "left_anti").join(counts(), "digest")
+    return sized.join(common, "digest").unionByName(rest).select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

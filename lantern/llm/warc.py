@@ -23,6 +23,7 @@ from lantern.llm.batches import slices
 from lantern.session import run_folder
 
 ARCHIVE_BYTES = 1 << 30
+RANGE_ENTRIES = 100_000  # index entries that one task merges
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()),
           ("refers_to", pa.int64()), ("url", pa.string()), ("url_key", pa.string()), ("captured_at", pa.string()), ("archive", pa.string()), ("offset", pa.int64())]
@@ -180,7 +181,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 def merge_index(entries: DataFrame) -> DataFrame:
     """Merge the archives' sorted runs into one index ordered by URL key, capture time and page id.
 
-    Every task merges one range of keys from all runs; a URL captured very often
+    Every task merges one range of keys from all runs, about RANGE_ENTRIES at most; a URL captured very often
     is spread over ranges by time and page.
     """
     order = ["url_key", "captured_at", "page_id"]
@@ -196,7 +197,8 @@ def merge_index(entries: DataFrame) -> DataFrame:
         merged = pa.array([entry[-1] for entry in LoserTree(runs)], pa.int64())
         yield from rows.take(merged).combine_chunks().to_batches(max_chunksize=10_000)
 
-    return entries.select(*INDEX.names).repartitionByRange(*order).sortWithinPartitions("archive", "offset").mapInArrow(merge, INDEX_SCHEMA)
+    ranges = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-entries.count() // RANGE_ENTRIES))
+    return entries.select(*INDEX.names).repartitionByRange(ranges, *order).sortWithinPartitions("archive", "offset").mapInArrow(merge, INDEX_SCHEMA)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:

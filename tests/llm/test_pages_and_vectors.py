@@ -51,3 +51,15 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(best) & set(got))
     assert hits >= 0.95 * 10 * len(found)
     assert nearest(frame.where("false"), frame, 5).count() == 0
+
+
+def test_neighbours_over_several_shards_and_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 300)
+    monkeypatch.setattr(neighbours, "QUERIES", 16)
+    vectors = np.random.default_rng(8).normal(size=(1500, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), k=10).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    wanted = {(q, int(i)) for q in range(0, 1500, 20) for i in np.argsort(-scores[q])[:10]}
+    assert len(found) == len(wanted) and len({(r.query_id, r.vec_id) for r in found} & wanted) >= 0.9 * len(wanted)

@@ -91,3 +91,11 @@ def test_sweep_places_by_best_fit():
 
 def test_empty_tables(no_docs, bpe_path):
     assert encode_documents(no_docs, bpe_path).count() == count_tokens(no_docs, bpe_path).count() == pack_documents(no_docs, bpe_path).count() == 0
+
+
+def test_counts_of_a_text_that_many_documents_share(spark, bpe_path):
+    texts = ["the same text"] * 700 + [f"text {i}" for i in range(1300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    library = Tokenizer.from_file(bpe_path)
+    counted = {r.doc_id: r.n_tokens for r in count_tokens(docs, bpe_path).collect()}
+    assert counted == {i: len(e.ids) for i, e in enumerate(library.encode_batch(texts, add_special_tokens=False))}

@@ -6,6 +6,7 @@ import hashlib
 import math
 
 import numpy as np
+from lantern.llm import neighbours
 from lantern.llm.neighbours import nearest
 from lantern.llm.warc import LoserTree, archive_pages
 

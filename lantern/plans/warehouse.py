@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.operators import rules, summary, trips
+from lantern.operators import fares, rules, summary, trips
 from lantern.session import ensure_utc, run_folder
 from lantern.sources import catalog, landing, layout, store
 from lantern.sources.tables import (
@@ -356,3 +356,19 @@ def served_summary_repair(spark: SparkSession, root: str, target: str | None = N
     if not verdict["passed"]:
         raise GateFailed(f"target gate failed on the repaired summary: {verdict}")
     return repaired
+
+
+def trip_fare_estimates(spark: SparkSession, root: str, year: str = YEAR, month: str = "12", learned: str | None = None) -> DataFrame:
+    """Every clean trip of a month with its fare and the fare to expect, learned from the clean trips of the year's earlier months.
+
+    What was learned is kept in the folder ``learned``; where that holds fares
+    already, they are used as they are, and no earlier trip is read.
+    """
+    learned = learned or f"{run_folder(spark, 'fares')}/learned"
+    checked = _normalized_year(spark, root, year).withColumn("broken_rules", rules.broken_rules(rules.trip_rules()))
+    clean = checked.where("size(broken_rules) = 0")
+    if not store.path_exists(spark, f"{learned}/_SUCCESS"):
+        fares.learn_fares(clean.where(F.col("month") < month)).write.parquet(learned)
+    known = spark.read.schema(fares.FARES_SCHEMA).parquet(learned)
+    return fares.estimate_fares(clean.where(F.col("month") == month), known).select(
+        "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "estimated_fare")

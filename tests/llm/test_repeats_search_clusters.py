@@ -44,6 +44,14 @@ def test_longest_repeat_grows_with_the_shared_passage(spark, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_longest_repeat_counts_passages_of_just_that_length(spark):
+    passages = [" ".join(f"p{k}w{i}" for i in range(n)) for k, n in enumerate([19, 20, 20, 20, 20, 39, 40, 40, 40, 40])]
+    rows = [(2 * k + side, f"left{k}{side} {text} right{k}{side}") for k, text in enumerate(passages) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = {r.doc_id: r.longest_repeat for r in repeats.without_repeats(docs, 10).collect()}
+    assert found == {2 * k + side: n for k, n in enumerate([10, 20, 20, 20, 20, 20, 40, 40, 40, 40]) for side in (0, 1)}
+
+
 def plain_search(texts, items, k):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
     bags = {i: Counter(words(t)) for i, t in texts}

@@ -1,8 +1,10 @@
 """The hourly replay as a real stream: watermark, deduplication state, restart, exactly-once outputs."""
 
 import os
+from collections import Counter
 
 from lantern.operators import sensors as S
+from lantern.plans import sensors
 from lantern.plans.sensors import replay_stream
 from lantern.session import run_folder
 from lantern.streaming import jobs as J
@@ -134,6 +136,18 @@ def test_broker_columns_suffice_and_old_clocks_are_kept(spark, tmp_path):
     assert J.read_curated(spark, replayed.curated).count() == 21
 
 
+def test_replay_sizes_an_hours_files_by_its_messages(spark, monkeypatch):
+    """However many parts the topic is stored in, each hour has as many files as its messages need."""
+    rows = [(payload(f"d{i}", ts(12 + i % 2, i)), at(13 + i % 2, 0, i)) for i in range(40)]
+    for task_rows, most in ((100, 1), (10, 3)):
+        monkeypatch.setattr(sensors, "TASK_ROWS", task_rows)
+        paths = replay_stream(spark, messages(spark, rows).repartition(12), J.StreamPaths(run_folder(spark, "test_sizes")))
+        files = spark.read.option("recursiveFileLookup", "true").parquet(f"{paths.root}/feed/ready").inputFiles()
+        hours = Counter(os.path.dirname(f) for f in files)
+        assert len(hours) == 2 and max(hours.values()) <= most
+        assert J.read_curated(spark, paths.curated).count() == 40
+
+
 def test_only_the_newest_quarantine_files_are_read(spark, tmp_path):
     store = f"{tmp_path}/quarantine"
     assert J.read_latest_quarantine(spark, store).count() == 0

@@ -44,6 +44,30 @@ def test_longest_repeat_grows_with_the_shared_passage(spark, no_docs):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_repeated_text_sends_far_fewer_rows_than_it_has_words(spark, monkeypatch):
+    fresh = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    texts = [f"{fresh(f'left{i}', 60)} {fresh(f'shared{i % 3}', 400)} {fresh(f'right{i}', 60)}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(20)
+    made, plain = [], type(docs).mapInArrow
+
+    def noted(*args, **kwargs):
+        made.append(plain(*args, **kwargs))
+        return made[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noted)
+    found = repeats.without_repeats(docs, 35).collect()
+    assert {(r.n_words, r.n_removed, r.longest_repeat) for r in found} == {(520, 400, 280)} and len(found) == 40
+    sent = sum(frame.count() for frame in made if "key" in frame.columns)
+    assert 0 < sent < 40 * 520 / 2
+
+
+def test_repeats_of_texts_that_share_an_id_stay_within_each_text(spark):
+    fresh = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, fresh("a", 90)), (2, "x " + fresh("a", 90)), (1, fresh("b", 12)), (3, fresh("c", 30))]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), 10)
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found.collect()) == [(1, 12, 12), (1, 90, 90), (2, 91, 90), (3, 30, 0)]
+
+
 def test_longest_repeat_counts_passages_of_just_that_length(spark):
     passages = [" ".join(f"p{k}w{i}" for i in range(n)) for k, n in enumerate([19, 20, 20, 20, 20, 39, 40, 40, 40, 40])]
     rows = [(2 * k + side, f"left{k}{side} {text} right{k}{side}") for k, text in enumerate(passages) for side in (0, 1)]
